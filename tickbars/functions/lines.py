@@ -80,21 +80,25 @@ def reject_reason(fields: Column, price: Column, tx_time: Column, dialect: str)
     )
 
 
+def _plain_decimal(text: Column, scale: int) -> Column:
+    """A number written with an exponent, spelled out with ``scale`` decimals
+    and trailing zeros removed."""
+    spelled = text.try_cast(f"decimal(38,{scale})").cast("string")
+    return F.regexp_replace(F.regexp_replace(spelled, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+
+
 def price_to_text(price: Column) -> Column:
     """A price without exponent: whole numbers as integers (``12``), others
     with the digits of the shortest decimal that reads back as the same
     double (``253.54``)."""
     shortest = price.cast("string")
-    is_whole = (price == F.floor(price)) & (F.abs(price) < F.lit(1e18))
+    whole = (price % F.lit(1.0)) == F.lit(0.0)
     # Spark writes very large or small doubles with an exponent; spell those out.
-    plain = F.regexp_replace(
-        F.regexp_replace(shortest.try_cast("decimal(38,18)").cast("string"), r"0+$", ""),
-        r"\.$",
-        "",
-    )
     return (
-        F.when(is_whole, price.cast("long").cast("string"))
-        .when(shortest.contains("E"), plain)
+        F.when(whole & (F.abs(price) < F.lit(1e18)), price.cast("long").cast("string"))
+        .when(whole, _plain_decimal(shortest, 0))
+        .when(shortest.contains("E") & (F.abs(price) >= F.lit(1.0)), _plain_decimal(shortest, 18))
+        .when(shortest.contains("E"), _plain_decimal(shortest, 37))
         .otherwise(shortest)
     )
 

@@ -44,7 +44,8 @@ BATCH_BAR_TABLES_SQL = " UNION ALL ".join(
 )
 
 SESSION_TICKS_SQL = """
-    SELECT * FROM ticks
+    SELECT seq, symbol, timezone('UTC', tx_time) AS tx_time, price, volume, matched_by
+    FROM ticks
     WHERE isodow(timezone('UTC', tx_time)) <= 5
       AND CAST(timezone('UTC', tx_time) AS TIME) >= TIME '09:30:00'
       AND CAST(timezone('UTC', tx_time) AS TIME) < TIME '16:30:00'
@@ -58,14 +59,15 @@ SESSION_DAY_BARS_SQL = _bars(
 )
 
 LATEST_TICKS_SQL = """
-    SELECT * FROM ticks
+    SELECT seq, symbol, timezone('UTC', tx_time) AS tx_time, price, volume, matched_by
+    FROM ticks
     QUALIFY row_number() OVER (PARTITION BY symbol, tx_time ORDER BY seq DESC) = 1
 """
 
 HOUR_BARS_AFTER_KEY_COLLAPSE_SQL = _bars(
     "date_trunc('hour', ts)",
     source=f"""
-    SELECT seq, symbol, timezone('UTC', tx_time) AS ts, price FROM ({LATEST_TICKS_SQL}) l
+    SELECT seq, symbol, tx_time AS ts, price FROM ({LATEST_TICKS_SQL}) l
     WHERE price IS NOT NULL AND NOT isnan(price) AND NOT isinf(price)
     """,
 )
@@ -89,8 +91,7 @@ TICKS_BY_EVENT_TIME_SQL = """
 """
 
 BULK_LOADED_TICKS_SQL = f"""
-    SELECT symbol, timezone('UTC', tx_time) AS tx_time, price, volume, matched_by,
-           CAST(timezone('UTC', tx_time) AS DATE) AS dt
+    SELECT symbol, tx_time, price, volume, matched_by, CAST(tx_time AS DATE) AS dt
     FROM ({LATEST_TICKS_SQL}) l
 """
 
@@ -98,17 +99,3 @@ EXPORTED_TICKS_SQL = """
     SELECT seq, symbol, timezone('UTC', tx_time) AS tx_time, price, volume, matched_by
     FROM ticks
 """
-
-# Partials split by seq modulo 3 and combined again: per key the lowest price
-# at the earliest time opens and the highest price at the latest time closes.
-COMBINED_PARTIALS_SQL = """
-    SELECT symbol, date_trunc('minute', ts) AS batch_time,
-           first(price ORDER BY ts, price) AS open, max(price) AS high,
-           min(price) AS low, last(price ORDER BY ts, price) AS close,
-           min(ts) AS open_time, max(ts) AS close_time
-    FROM (
-        SELECT symbol, timezone('UTC', tx_time) AS ts, price FROM ticks
-        WHERE price IS NOT NULL AND NOT isnan(price) AND NOT isinf(price)
-    ) t
-    GROUP BY 1, 2
-"""

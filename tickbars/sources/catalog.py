@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from tickbars.sources import fs
+
 # The four tables: name, declared columns with types, and the key.
 TABLES = {
     "transactions": (
@@ -56,15 +58,16 @@ def create_tables(spark: SparkSession, database: str, root: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     for name, (columns, key) in TABLES.items():
         cols = ", ".join(f"{_quote(c)} {t}" for c, t in columns)
-        location = f"{root.rstrip('/')}/{name}".replace("'", "\\'")
+        location = f"{root.rstrip('/')}/{name}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {_quote(database)}.{_quote(name)} "
             f"({cols}, dt DATE) USING parquet PARTITIONED BY (dt) "
-            f"LOCATION '{location}' "
+            f"LOCATION '{location.replace(chr(39), chr(92) + chr(39))}' "
             f"TBLPROPERTIES ('primary_key' = '{','.join(key)}')"
         )
-        # Partition folders written outside the catalog become visible.
-        spark.sql(f"MSCK REPAIR TABLE {_quote(database)}.{_quote(name)}")
+        if fs.has_data(spark, location):
+            # Partition folders written outside the catalog become visible.
+            spark.sql(f"MSCK REPAIR TABLE {_quote(database)}.{_quote(name)}")
 
 
 def catalogue(spark: SparkSession, database: str) -> DataFrame:

@@ -21,23 +21,31 @@ def write_lines(lines: DataFrame, path: str, value: str = "value") -> None:
     lines.select(value).write.mode("errorifexists").text(path)
 
 
-def land_slices(ordered: DataFrame, path: str, slice_col: str, order: str, value: str = "value") -> int:
-    """Land ``ordered`` rows as one text file per value of ``slice_col``,
-    in ascending slice order, each file sorted by ``order``.
+def land_slices(
+    ordered: DataFrame,
+    path: str,
+    slice_col: str,
+    order: str | list[str],
+    fmt: str = "text",
+    columns: tuple[str, ...] = ("value",),
+) -> int:
+    """Land ``ordered`` rows as one file per value of ``slice_col``, in
+    ascending slice order, each file sorted by ``order``: a stored feed
+    replayed as deliveries to a landing folder.
 
     Files are written one after another so that their modification times,
-    which a file stream uses to order its input, follow the slices.  Returns
-    the number of files written."""
+    which a file stream uses to order its input, follow the slices.  Text
+    files hold the first of ``columns``; Parquet files hold all of them.
+    Returns the number of files written."""
+    order = [order] if isinstance(order, str) else list(order)
     slices = [r[0] for r in ordered.select(slice_col).distinct().orderBy(slice_col).collect()]
     for i, s in enumerate(slices):
-        part = ordered.where(F.col(slice_col) == F.lit(s))
-        (
-            part.repartition(1)
-            .sortWithinPartitions(order)
-            .select(value)
-            .write.mode("errorifexists")
-            .text(f"{path.rstrip('/')}/delivery-{i:06d}")
-        )
+        part = ordered.where(F.col(slice_col) == F.lit(s)).repartition(1).sortWithinPartitions(*order)
+        target = f"{path.rstrip('/')}/delivery-{i:06d}"
+        if fmt == "text":
+            part.select(columns[0]).write.mode("errorifexists").text(target)
+        else:
+            part.select(*columns).write.mode("errorifexists").format(fmt).save(target)
     return len(slices)
 
 
@@ -51,8 +59,8 @@ def read_line_stream(
     """A landing folder as a stream of lines with ``recv_time``, ``line_no``
     and ``value``.
 
-    ``fmt="parquet"`` reads files holding ``recv_time`` and ``value``;
-    ``line_no`` is 0.  ``fmt="text"`` reads plain text deliveries below
+    Deliveries are the folders directly below ``path``.  ``fmt="parquet"``
+    reads files holding ``recv_time`` and ``value``; ``line_no`` is 0.  ``fmt="text"`` reads plain text deliveries below
     ``path``: ``recv_time`` is the file's modification time and ``line_no``
     the 0-based line position, so ties on trade time keep delivery order.
     ``fmt="socket"`` reads lines from a socket (``host``/``port`` options);
@@ -61,14 +69,13 @@ def read_line_stream(
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
     if fmt == "parquet":
-        lines = reader.schema(schemas.FEED_LINES).options(**options).parquet(path)
+        lines = reader.schema(schemas.FEED_LINES).options(**options).parquet(f"{path.rstrip('/')}/*/*.parquet")
         return lines.select("recv_time", F.lit(0).alias("line_no"), "value")
     if fmt == "text":
         # Each file is read whole so every line keeps its position.
         files = (
-            reader.option("wholetext", True)
-            .options(**options)
-            .text(f"{path.rstrip('/')}/*/*.txt")
+            reader.options(**options)
+            .text(f"{path.rstrip('/')}/*/*.txt", wholetext=True)
             .select("value", F.col("_metadata.file_modification_time").alias("recv_time"))
         )
         text = F.regexp_replace("value", r"\n$", "")
