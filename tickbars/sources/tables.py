@@ -88,10 +88,12 @@ def upsert(
     time_col: str,
     schema: StructType,
     token: str | None = None,
+    dates: list | None = None,
 ) -> None:
     """Replace the rows of ``path`` whose key is in ``new``, keep all others.
 
-    Only the date partitions ``new`` touches are read and rewritten.  The
+    Only the date partitions ``new`` touches are read and rewritten; pass
+    ``dates`` when the caller already knows them.  The
     rewritten partitions are first written whole to ``_staging/<token>``
     under the table (never overwriting what is being read), then swapped in
     with a dynamic partition overwrite.  A retry with the same ``token``
@@ -101,7 +103,7 @@ def upsert(
     spark = new.sparkSession
     full_schema = partitioned_schema(schema)
     incoming = with_partition(new, time_col).select(*full_schema.fieldNames())
-    if not fs.has_data(spark, path):
+    if not fs.exists(spark, path):
         # Nothing stored yet: the new rows are the table.
         _swap_in(incoming, path)
         return
@@ -109,7 +111,7 @@ def upsert(
     stage = f"{path.rstrip('/')}/_staging/{token}"
     if not fs.is_complete(spark, stage):
         # The touched dates: one value per day the new rows span.
-        touched = [r[0] for r in incoming.select(DT).distinct().collect()]
+        touched = dates if dates is not None else touched_dates(incoming)
         if not touched:
             return
         stored = spark.read.schema(full_schema).parquet(path).where(F.col(DT).isin(touched))
@@ -118,6 +120,11 @@ def upsert(
     _swap_in(spark.read.schema(full_schema).parquet(stage), path)
 
 
+def touched_dates(rows: DataFrame) -> list:
+    """The distinct ``dt`` values of ``rows``: one per day, a short list."""
+    return [r[0] for r in rows.select(DT).distinct().collect()]
+
+
 def _swap_in(rows: DataFrame, path: str) -> None:
     """Replace the date partitions ``rows`` covers, leave the others."""
     (

@@ -26,7 +26,14 @@ from tickbars import schemas
 from tickbars.operators.bars import ohlc
 from tickbars.operators.lines import parse_ticks
 from tickbars.operators.merge import merge_bars
-from tickbars.sources.tables import DT, read_bars, upsert, with_partition
+from tickbars.sources.tables import (
+    DT,
+    partitioned_schema,
+    read_table,
+    touched_dates,
+    upsert,
+    with_partition,
+)
 from tickbars.streaming.archive import archive_ticks
 
 # Ticks of one key are ordered by trade time, then by arrival.
@@ -38,21 +45,22 @@ def batch_bars(ticks: DataFrame, grain: str = "minute") -> DataFrame:
     return ohlc(ticks, grain, order=STREAM_ORDER, with_times=True)
 
 
-def touched_dates(bars: DataFrame) -> list:
-    """The dates a set of bars falls on: one value per day, a short list."""
-    return [r[0] for r in with_partition(bars, "batch_time").select(DT).distinct().collect()]
-
-
 def merge_into_table(ticks: DataFrame, bar_table: str, batch_id: int) -> None:
     """Merge the bars of ``ticks`` into the bar table at ``bar_table``."""
     spark = ticks.sparkSession
-    new = batch_bars(ticks)
-    dates = touched_dates(new)
-    stored = read_bars(spark, bar_table, mergeable=True)
-    if dates:
-        stored = stored.where(F.to_date("batch_time").isin(dates))
-    merged = merge_bars(new, stored, how="left", on_tie="arrival")
-    upsert(merged, bar_table, schemas.BAR_KEY, "batch_time", schemas.MERGEABLE_BARS, f"batch-{batch_id}")
+    new = batch_bars(ticks).persist()
+    try:
+        dates = touched_dates(with_partition(new, "batch_time"))
+        # Only the touched dates of the stored table are read (partition pruning).
+        stored = read_table(spark, bar_table, partitioned_schema(schemas.MERGEABLE_BARS))
+        stored = stored.where(F.col(DT).isin(dates)).drop(DT)
+        merged = merge_bars(new, stored, how="left", on_tie="arrival")
+        upsert(
+            merged, bar_table, schemas.BAR_KEY, "batch_time", schemas.MERGEABLE_BARS,
+            f"batch-{batch_id}", dates,
+        )
+    finally:
+        new.unpersist()
 
 
 def process_batch(
