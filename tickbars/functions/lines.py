@@ -21,9 +21,16 @@ from tickbars.functions.prices import is_finite_price
 DIALECTS = ("fraction", "millis")
 
 # An ASCII decimal number: optional sign, digits, optional fraction, optional exponent.
-PRICE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+PRICE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A second-precision time, a dot and one to six digits, nothing around it.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}\z"
+# A whole line of each dialect: a non-empty symbol, a price padded with spaces
+# at most, and the time; the millisecond dialect allows more fields after it.
+_LINE_BODY = (
+    r"^[^,]+,[ ]*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?[ ]*,"
+    r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}"
+)
+LINE_PATTERNS = {"fraction": "(?s)" + _LINE_BODY + r"\z", "millis": "(?s)" + _LINE_BODY + r"(,.*)?\z"}
 SECOND_FORMAT = "yyyy-MM-dd HH:mm:ss"
 MICRO_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -49,6 +56,33 @@ def price_text(fields: Column) -> Column:
     return F.trim(F.get(fields, 1))
 
 
+def line_shape_ok(value: Column, dialect: str) -> Column:
+    """One regular expression over the whole line: field count, a non-empty
+    symbol, the price's form and the time's layout."""
+    return value.rlike(LINE_PATTERNS[dialect])
+
+
+def price_value(fields: Column) -> Column:
+    """The price field as a double, without checks."""
+    return price_text(fields).try_cast("double")
+
+
+def second_of(fields: Column) -> Column:
+    """The whole second of the time field, or null if it is no real calendar
+    time."""
+    return F.try_to_timestamp(F.substring(F.get(fields, 2), 1, 19), F.lit(SECOND_FORMAT))
+
+
+def time_value(fields: Column, second: Column, dialect: str) -> Column:
+    """The trade time from the whole second and the digits after the dot."""
+    digits = F.substring(F.get(fields, 2), 21, 6)
+    if dialect == "fraction":
+        extra = F.rpad(digits, 6, "0").cast("long")
+    else:
+        extra = digits.cast("long") * F.lit(1000)
+    return F.timestamp_micros(F.unix_micros(second) + extra)
+
+
 def parsed_price(fields: Column) -> Column:
     """The price as a double, or null unless it is a finite ASCII decimal."""
     text = price_text(fields)

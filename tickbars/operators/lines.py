@@ -14,27 +14,31 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.lines import (
     check_dialect,
+    line_shape_ok,
     parsed_price,
     parsed_time,
+    price_value,
     reject_reason,
+    second_of,
     split_fields,
     tick_line,
+    time_value,
 )
 from tickbars.functions.prices import is_finite_price
 
 
-def _checked(lines: DataFrame, dialect: str, value: str) -> DataFrame:
+def _accepted(lines: DataFrame, dialect: str, value: str):
+    """The parts of a parse, and whether the line is accepted.
+
+    Acceptance is one regular expression over the line plus two conversions
+    (price and calendar second), cheap enough to evaluate for every line; the
+    per-field reasons are worked out only for the lines that fail."""
     check_dialect(dialect)
     fields = split_fields(F.col(value))
-    price = parsed_price(fields)
-    tx_time = parsed_time(fields, dialect)
-    return lines.select(
-        "*",
-        F.get(fields, 0).alias("_symbol"),
-        price.alias("_price"),
-        tx_time.alias("_tx_time"),
-        reject_reason(fields, price, tx_time, dialect).alias("_reason"),
-    )
+    price = price_value(fields)
+    second = second_of(fields)
+    ok = line_shape_ok(F.col(value), dialect) & is_finite_price(price) & second.isNotNull()
+    return fields, price, second, ok
 
 
 def parse_ticks(
@@ -44,12 +48,12 @@ def parse_ticks(
 
     Returns the ``keep`` columns followed by ``symbol``, ``tx_time`` and
     ``price``.  The symbol is kept exactly as written."""
-    checked = _checked(lines, dialect, value)
-    return checked.where(F.col("_reason").isNull()).select(
+    fields, price, second, ok = _accepted(lines, dialect, value)
+    return lines.where(ok).select(
         *keep,
-        F.col("_symbol").alias("symbol"),
-        F.col("_tx_time").alias("tx_time"),
-        F.col("_price").alias("price"),
+        F.get(fields, 0).alias("symbol"),
+        time_value(fields, second, dialect).alias("tx_time"),
+        price.alias("price"),
     )
 
 
@@ -58,10 +62,9 @@ def parse_rejects(
 ) -> DataFrame:
     """The lines that do not parse, unchanged, each with ``reason``: the first
     failing check of ``fields``, ``symbol``, ``price`` and ``time``."""
-    checked = _checked(lines, dialect, value)
-    return checked.where(F.col("_reason").isNotNull()).select(
-        *keep, F.col(value), F.col("_reason").alias("reason")
-    )
+    fields, _, _, ok = _accepted(lines, dialect, value)
+    reason = reject_reason(fields, parsed_price(fields), parsed_time(fields, dialect), dialect)
+    return lines.where(~ok).select(*keep, F.col(value), reason.alias("reason"))
 
 
 def format_ticks(ticks: DataFrame, dialect: str = "fraction", keep: tuple = ("seq",)) -> DataFrame:

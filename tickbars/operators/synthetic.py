@@ -29,6 +29,7 @@ START_LOW, START_HIGH = 10, 199  # first price of a symbol, before its first ste
 SESSION_OPEN = dt.time(9, 30)
 SESSION_SECONDS = 7 * 3600  # 09:30:00 up to 16:30:00
 FLOOR = 1
+ROWS_PER_TASK = 1_000_000
 
 
 def _draw(seed: int, identity: Column, field: str, size: int) -> Column:
@@ -72,6 +73,12 @@ def generate_ticks(spark: SparkSession, start: dt.date, stop: dt.date, seed: int
         .join(F.broadcast(day_offsets), "day")
         .select("second", "n", (F.col("_day_offset") + F.col("_in_day")).alias("_before"))
     )
+    # The seconds table is tiny, but each second becomes ~60 ticks: spread the
+    # seconds so that the expanded rows fill tasks of about a million rows.
+    weekdays = sum(1 for d in range((stop - start).days) if (start + dt.timedelta(days=d)).weekday() < 5)
+    expected = weekdays * SESSION_SECONDS * (MIN_TICKS + MAX_TICKS) // 2
+    parts = max(spark.sparkContext.defaultParallelism, -(-expected // ROWS_PER_TASK))
+    numbered = numbered.repartition(parts)
     draws = numbered.select(
         "second", "_before", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_draw")
     ).select("second", (F.col("_before") + F.col("_draw")).cast("long").alias("seq"))

@@ -70,7 +70,10 @@ def minute_to_hour_rollup(spark: SparkSession, root: str) -> DataFrame:
 def hour_bars_after_key_collapse(spark: SparkSession, root: str) -> DataFrame:
     """Hour bars as a keyed tick store gives them: per (symbol, tx_time) only
     the last written row remains, and only if its price counts."""
-    collapsed = latest_by_key(ticks(spark, root), schemas.TICK_KEY, "seq")
+    # Only the price of the winning row is needed, so the wide columns are
+    # never read.
+    narrow = ticks(spark, root).select("seq", "symbol", "tx_time", "price")
+    collapsed = latest_by_key(narrow, schemas.TICK_KEY, "seq")
     # After the collapse tick times are unique per symbol, so the hash-based
     # single-key ordering is exact.
     return ohlc(collapsed, "hour", order=("tx_time",))

@@ -23,7 +23,9 @@ from tickbars.sources.tables import (
     read_stored_bars,
     read_table,
     table_path,
+    touched_dates,
     upsert,
+    with_partition,
     write_table,
 )
 
@@ -83,7 +85,14 @@ def upserted_bar_table(spark: SparkSession, root: str) -> DataFrame:
     rewrites only their dates."""
     table = scratch_path(spark, "bar-table")
     write_table(stored_bars(spark, root), table, "batch_time")
-    upsert(feed_bars(feed(spark, root)), table, schemas.BAR_KEY, "batch_time", schemas.MERGEABLE_BARS)
+    new = with_partition(feed_bars(feed(spark, root)), "batch_time").persist()
+    try:
+        upsert(
+            new, table, schemas.BAR_KEY, "batch_time", schemas.MERGEABLE_BARS,
+            dates=touched_dates(new),
+        )
+    finally:
+        new.unpersist()
     return read_bars(spark, table, mergeable=True)
 
 

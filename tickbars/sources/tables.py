@@ -35,22 +35,35 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over all cores.
+
+    A large table arrives in many file splits, one task each.  A small file
+    with a single row group arrives as one split, and one task would then
+    parse or aggregate it alone; only then is it repartitioned round-robin
+    to the session's parallelism."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_ticks(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """The tick history, with the declared tick schema.  Another format (a
     connector, say) can be named with ``fmt`` and its ``options``."""
     if fmt == "parquet" and not options:
-        return read_table(spark, path, schemas.TICKS)
+        return spread(read_table(spark, path, schemas.TICKS))
     return spark.read.format(fmt).schema(schemas.TICKS).options(**options).load(path)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Received feed lines as stored: ``recv_time`` and ``value``."""
-    return read_table(spark, path, schemas.FEED_LINES)
+    return spread(read_table(spark, path, schemas.FEED_LINES))
 
 
 def read_stored_bars(spark: SparkSession, path: str) -> DataFrame:
     """The current stored minute bars: per key the row written last."""
-    return current_rows(read_table(spark, path, schemas.STORED_BARS), schemas.BAR_KEY)
+    return current_rows(spread(read_table(spark, path, schemas.STORED_BARS)), schemas.BAR_KEY)
 
 
 def with_partition(df: DataFrame, time_col: str) -> DataFrame:
@@ -62,10 +75,25 @@ def partitioned_schema(schema: StructType) -> StructType:
     return StructType(schema.fields + [StructField(DT, DateType(), True)])
 
 
-def write_table(df: DataFrame, path: str, time_col: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` partitioned by ``dt``.  The default mode fails on an
-    existing table rather than mixing two runs' rows."""
+def laid_out(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Range-partition on (dt, keys) and sort within partitions, so each date
+    gets a few large files sorted by key, and a busy key still splits across
+    tasks."""
+    return df.repartitionByRange(DT, *keys).sortWithinPartitions(DT, *keys)
+
+
+def write_table(
+    df: DataFrame,
+    path: str,
+    time_col: str,
+    mode: str = "errorifexists",
+    keys: Sequence[str] | None = None,
+) -> None:
+    """Write ``df`` partitioned by ``dt``, laid out by ``keys`` (default
+    ``symbol`` and ``time_col``).  The default mode fails on an existing
+    table rather than mixing two runs' rows."""
     out = df if DT in df.columns else with_partition(df, time_col)
+    out = laid_out(out, keys if keys is not None else ["symbol", time_col])
     out.write.mode(mode).partitionBy(DT).parquet(path)
 
 
@@ -116,7 +144,8 @@ def upsert(
             return
         stored = spark.read.schema(full_schema).parquet(path).where(F.col(DT).isin(touched))
         kept = stored.join(incoming.select(*keys), list(keys), "left_anti")
-        kept.unionByName(incoming).write.mode("overwrite").partitionBy(DT).parquet(stage)
+        result = laid_out(kept.unionByName(incoming), keys)
+        result.write.mode("overwrite").partitionBy(DT).parquet(stage)
     _swap_in(spark.read.schema(full_schema).parquet(stage), path)
 
 
@@ -144,9 +173,8 @@ def load_ticks(ticks: DataFrame, path: str, token: str | None = None) -> None:
     latest = latest_by_key(ticks, schemas.TICK_KEY, "seq").select(*schemas.TICK_TABLE.fieldNames())
     # Range partitioning on the full key keeps a busy symbol from landing in
     # one task and leaves each file sorted by symbol and time.
-    laid_out = with_partition(latest, "tx_time").repartitionByRange(DT, "symbol", "tx_time")
     upsert(
-        laid_out.sortWithinPartitions(DT, "symbol", "tx_time"),
+        laid_out(with_partition(latest, "tx_time"), schemas.TICK_KEY),
         path,
         schemas.TICK_KEY,
         "tx_time",

@@ -9,6 +9,11 @@ the version it reads; a replayed batch reads the same previous version and
 writes the same version ``n`` again; a version half written by a stopped run
 has no ``_SUCCESS`` and is never read; an empty micro-batch writes nothing.
 
+Expiry is measured from the greatest tick time seen, so a replay expires the
+same bars as the first run; ``clock=True`` measures it from the wall clock
+instead.  ``show`` prints that many of the snapshot's first bars after each
+micro-batch.
+
 ``keep_stored=True`` keeps stored bars the batch does not touch until they
 expire.  ``keep_stored=False`` keeps only the keys the current batch
 touches, with new values winning ties, which is how a merge that takes keys
@@ -23,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickbars.operators.lines import parse_ticks
 from tickbars.operators.merge import merge_bars, retain_recent
+from tickbars.operators.ordering import preview
 from tickbars.sources import snapshot
 from tickbars.streaming.table_stream import batch_bars
 
@@ -45,6 +51,8 @@ def process_batch(
     horizon: str,
     keep_stored: bool,
     dialect: str,
+    clock: bool = False,
+    show: int = 0,
 ) -> None:
     spark = lines.sparkSession
     ticks = parse_ticks(lines, dialect, keep=("recv_time", "line_no")).persist()
@@ -58,8 +66,11 @@ def process_batch(
             merged = merge_bars(batch_bars(ticks), prev, how="full", on_tie="arrival")
         else:
             merged = merge_bars(batch_bars(ticks), prev, how="left", on_tie="incoming")
-        kept = retain_recent(merged, F.lit(seen), horizon)
+        as_of = F.current_timestamp() if clock else F.lit(seen)
+        kept = retain_recent(merged, as_of, horizon)
         snapshot.write_version(kept, F.lit(seen), store, batch_id)
+        if show:
+            preview(snapshot.read_version(spark, store, batch_id), show).show(show, truncate=False)
     finally:
         ticks.unpersist()
 
@@ -74,6 +85,8 @@ def stream_to_snapshot(
     dialect: str = "fraction",
     trigger: dict | None = None,
     name: str | None = None,
+    clock: bool = False,
+    show: int = 0,
 ) -> StreamingQuery:
     """Start the rolling-snapshot stream over a stream of lines.
 
@@ -82,7 +95,7 @@ def stream_to_snapshot(
     snapshot table)."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, batch_id, store, initial, horizon, keep_stored, dialect)
+        process_batch(batch, batch_id, store, initial, horizon, keep_stored, dialect, clock, show)
 
     writer = lines.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if name:
