@@ -133,3 +133,23 @@ def test_snapshot_stream_expires_and_ignores_unfinished_versions(spark, workdir)
                      ("BBB", 32): (55.0, 55.0, 55.0, 55.0)}
     versions = snapshot.complete_versions(spark, store)
     assert len(versions) == 3
+
+
+def test_replayed_batches_change_nothing(spark, workdir):
+    from tickbars.streaming import snapshot_stream, table_stream
+
+    table, archive, store = (os.path.join(workdir, p) for p in ("bars", "archive", "store"))
+    recv = dt.datetime(2016, 4, 1, 9, 33, tzinfo=dt.timezone.utc)
+    batch = spark.createDataFrame([(recv, line) for line in _feed_rows()[1]], schemas.FEED_LINES).select(
+        "recv_time", F.lit(0).alias("line_no"), "value"
+    )
+    table_stream.process_batch(batch, 0, table, archive, "fraction")
+    bars, ticks = rows_of(read_bars(spark, table, mergeable=True)), rows_of(read_archive(spark, archive))
+    table_stream.process_batch(batch, 0, table, archive, "fraction")
+    assert rows_of(read_bars(spark, table, mergeable=True)) == bars
+    assert rows_of(read_archive(spark, archive)) == ticks
+    snapshot_stream.process_batch(batch, 0, store, None, "2 minutes", True, "fraction")
+    first = rows_of(snapshot.read_snapshot(spark, store))
+    snapshot_stream.process_batch(batch, 0, store, None, "2 minutes", True, "fraction")
+    assert rows_of(snapshot.read_snapshot(spark, store)) == first
+    assert snapshot.complete_versions(spark, store) == [0]

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickbars import schemas
 from tickbars.operators.bars import (
-    combine_bars,
     ohlc,
     ohlc_all_grains,
     rollup_bars,
@@ -109,7 +108,3 @@ def ticks_by_event_time(spark: SparkSession, root: str) -> DataFrame:
     """All ticks in (tx_time, seq) order with their 1-based position."""
     return order_ticks(ticks(spark, root))
 
-
-def combined_partials(partials: DataFrame) -> DataFrame:
-    """Combine partial mergeable bars of one symbol and minute into one bar."""
-    return combine_bars(partials)

@@ -7,7 +7,6 @@ and types whether the input is full, empty or missing some files.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -92,4 +91,3 @@ REJECTS = StructType(
     _fields(("recv_time", TimestampType()), ("value", StringType()), ("reason", StringType()))
 )
 
-DATE = DateType()

@@ -35,35 +35,22 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over all cores.
-
-    A large table arrives in many file splits, one task each.  A small file
-    with a single row group arrives as one split, and one task would then
-    parse or aggregate it alone; only then is it repartitioned round-robin
-    to the session's parallelism."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def read_ticks(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """The tick history, with the declared tick schema.  Another format (a
     connector, say) can be named with ``fmt`` and its ``options``."""
     if fmt == "parquet" and not options:
-        return spread(read_table(spark, path, schemas.TICKS))
+        return read_table(spark, path, schemas.TICKS)
     return spark.read.format(fmt).schema(schemas.TICKS).options(**options).load(path)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Received feed lines as stored: ``recv_time`` and ``value``."""
-    return spread(read_table(spark, path, schemas.FEED_LINES))
+    return read_table(spark, path, schemas.FEED_LINES)
 
 
 def read_stored_bars(spark: SparkSession, path: str) -> DataFrame:
     """The current stored minute bars: per key the row written last."""
-    return current_rows(spread(read_table(spark, path, schemas.STORED_BARS)), schemas.BAR_KEY)
+    return current_rows(read_table(spark, path, schemas.STORED_BARS), schemas.BAR_KEY)
 
 
 def with_partition(df: DataFrame, time_col: str) -> DataFrame:
@@ -117,11 +104,14 @@ def upsert(
     schema: StructType,
     token: str | None = None,
     dates: list | None = None,
+    broadcast_keys: bool = False,
 ) -> None:
     """Replace the rows of ``path`` whose key is in ``new``, keep all others.
 
     Only the date partitions ``new`` touches are read and rewritten; pass
-    ``dates`` when the caller already knows them.  The
+    ``dates`` when the caller already knows them.  ``broadcast_keys`` is for
+    callers that have checked ``new`` is small: its keys are then broadcast
+    to drop replaced rows, so the stored partitions are not shuffled.  The
     rewritten partitions are first written whole to ``_staging/<token>``
     under the table (never overwriting what is being read), then swapped in
     with a dynamic partition overwrite.  A retry with the same ``token``
@@ -143,8 +133,11 @@ def upsert(
         if not touched:
             return
         stored = spark.read.schema(full_schema).parquet(path).where(F.col(DT).isin(touched))
-        kept = stored.join(incoming.select(*keys), list(keys), "left_anti")
-        result = laid_out(kept.unionByName(incoming), keys)
+        replaced = incoming.select(*keys)
+        kept = stored.join(F.broadcast(replaced) if broadcast_keys else replaced, list(keys), "left_anti")
+        # Each rewrite regenerates its dates from the scan's splits, so files per
+        # date stay few without a range shuffle; sorting keeps them clustered.
+        result = kept.unionByName(incoming).sortWithinPartitions(DT, *keys)
         result.write.mode("overwrite").partitionBy(DT).parquet(stage)
     _swap_in(spark.read.schema(full_schema).parquet(stage), path)
 

@@ -30,7 +30,7 @@ from tickbars.operators.bars import bar_aggregates
 from tickbars.operators.lines import parse_ticks
 from tickbars.sources.tables import upsert
 from tickbars.streaming.archive import archive_ticks
-from tickbars.streaming.table_stream import STREAM_ORDER
+from tickbars.streaming.table_stream import BROADCAST_BARS, STREAM_ORDER
 
 WINDOWS = {"minute": "1 minute", "hour": "1 hour", "day": "1 day"}
 
@@ -67,7 +67,7 @@ def stream_bars(
         try:
             upsert(
                 changed, bar_table, schemas.BAR_KEY, "batch_time", schemas.MERGEABLE_BARS,
-                f"batch-{batch_id}",
+                f"batch-{batch_id}", broadcast_keys=changed.count() <= BROADCAST_BARS,
             )
         finally:
             changed.unpersist()

@@ -38,6 +38,9 @@ from tickbars.streaming.archive import archive_ticks
 
 # Ticks of one key are ordered by trade time, then by arrival.
 STREAM_ORDER = ("tx_time", "recv_time", "line_no", "price")
+# A micro-batch with at most this many bars has its keys broadcast to the
+# stored side; a larger one is joined by shuffling both sides.
+BROADCAST_BARS = 200_000  # about 8 MB of (symbol, batch_time) keys
 
 
 def batch_bars(ticks: DataFrame, grain: str = "minute") -> DataFrame:
@@ -51,13 +54,18 @@ def merge_into_table(ticks: DataFrame, bar_table: str, batch_id: int) -> None:
     new = batch_bars(ticks).persist()
     try:
         dates = touched_dates(with_partition(new, "batch_time"))
+        small = new.count() <= BROADCAST_BARS
         # Only the touched dates of the stored table are read (partition pruning).
         stored = read_table(spark, bar_table, partitioned_schema(schemas.MERGEABLE_BARS))
         stored = stored.where(F.col(DT).isin(dates)).drop(DT)
+        if small:
+            # Keep only the stored bars the batch touches before joining.
+            keys = new.select(*schemas.BAR_KEY)
+            stored = stored.join(F.broadcast(keys), schemas.BAR_KEY, "left_semi")
         merged = merge_bars(new, stored, how="left", on_tie="arrival")
         upsert(
             merged, bar_table, schemas.BAR_KEY, "batch_time", schemas.MERGEABLE_BARS,
-            f"batch-{batch_id}", dates,
+            f"batch-{batch_id}", dates, broadcast_keys=small,
         )
     finally:
         new.unpersist()
