@@ -167,14 +167,20 @@ def ohlc_all_grains(
     """Mergeable bars at several grains from one aggregation of the ticks.
 
     The finest grain is aggregated from the ticks; each coarser one is rolled
-    up from the one before.  The branches share the same tick aggregation, so
-    Spark computes it once and reuses its shuffle output.  Returns a
-    ``grain`` column followed by the mergeable bar columns."""
+    up from the one before.  Each level is hash-partitioned once on
+    (symbol, next bucket): the same exchange feeds both this level's rows and
+    the next roll-up, which then needs no shuffle of its own.  A coarse
+    bucket holds a bounded number of finer bars (60 minutes in an hour), so
+    this partitioning cannot be skewed.  Returns a ``grain`` column followed
+    by the mergeable bar columns."""
     level = ohlc(ticks, grains[0], order=order, with_times=True)
-    parts = [level.select(F.lit(grain_name(grains[0])).alias("grain"), "*")]
-    for grain in grains[1:]:
-        level = rollup_bars(level, grain)
+    parts = []
+    for grain, coarser in zip(grains, [*grains[1:], None]):
+        if coarser is not None:
+            level = level.repartition("symbol", bucket_start("batch_time", coarser))
         parts.append(level.select(F.lit(grain_name(grain)).alias("grain"), "*"))
+        if coarser is not None:
+            level = rollup_bars(level, coarser)
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
