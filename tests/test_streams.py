@@ -153,3 +153,25 @@ def test_replayed_batches_change_nothing(spark, workdir):
     snapshot_stream.process_batch(batch, 0, store, None, "2 minutes", True, "fraction")
     assert rows_of(snapshot.read_snapshot(spark, store)) == first
     assert snapshot.complete_versions(spark, store) == [0]
+
+
+def test_text_deliveries_keep_line_order_for_ties(spark, workdir):
+    from tickbars.sources.feed import land_slices
+
+    landing, table, ckpt = (os.path.join(workdir, p) for p in ("landing", "bars", "ckpt"))
+    # Made-up replay: two ticks of AAA at one instant; the first delivered must open.
+    lines = spark.createDataFrame(
+        [
+            (1, 0, "AAA,18,2016-04-01 09:30:00.79"),
+            (2, 0, "AAA,17,2016-04-01 09:30:00.79"),
+            (3, 1, "AAA,16,2016-04-01 09:30:00.79"),
+            (4, 1, "AAA,19,2016-04-01 09:30:30.5"),
+        ],
+        "pos long, slice long, value string",
+    )
+    assert land_slices(lines, landing, "slice", ["pos"], fmt="text") == 2
+    stream = read_line_stream(spark, landing, fmt="text")
+    _run(stream_bars(stream, table, ckpt, dialect="millis", trigger=ALL))
+    bars = rows_of(read_bars(spark, table, mergeable=True))
+    assert [b[2:6] for b in bars] == [(18.0, 19.0, 16.0, 19.0)]
+    assert bars[0][6] == naive(ts("2016-04-01 09:30:00.079"))
