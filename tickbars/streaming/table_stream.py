@@ -48,40 +48,39 @@ def batch_bars(ticks: DataFrame, grain: str = "minute") -> DataFrame:
     return ohlc(ticks, grain, order=STREAM_ORDER, with_times=True)
 
 
-def merge_into_table(ticks: DataFrame, bar_table: str, batch_id: int) -> None:
-    """Merge the bars of ``ticks`` into the bar table at ``bar_table``."""
-    spark = ticks.sparkSession
-    new = batch_bars(ticks).persist()
-    try:
-        dates = touched_dates(with_partition(new, "batch_time"))
-        small = new.count() <= BROADCAST_BARS
-        # Only the touched dates of the stored table are read (partition pruning).
-        stored = read_table(spark, bar_table, partitioned_schema(schemas.MERGEABLE_BARS))
-        stored = stored.where(F.col(DT).isin(dates)).drop(DT)
-        if small:
-            # Keep only the stored bars the batch touches before joining.
-            keys = new.select(*schemas.BAR_KEY)
-            stored = stored.join(F.broadcast(keys), schemas.BAR_KEY, "left_semi")
-        merged = merge_bars(new, stored, how="left", on_tie="arrival")
-        upsert(
-            merged, bar_table, schemas.BAR_KEY, "batch_time", schemas.MERGEABLE_BARS,
-            f"batch-{batch_id}", dates, broadcast_keys=small,
-        )
-    finally:
-        new.unpersist()
+def merge_into_table(new: DataFrame, bar_table: str, batch_id: int, count: int) -> None:
+    """Merge a micro-batch's ``count`` new bars into the bar table."""
+    spark = new.sparkSession
+    dates = touched_dates(with_partition(new, "batch_time"))
+    small = count <= BROADCAST_BARS
+    # Only the touched dates of the stored table are read (partition pruning).
+    stored = read_table(spark, bar_table, partitioned_schema(schemas.MERGEABLE_BARS))
+    stored = stored.where(F.col(DT).isin(dates)).drop(DT)
+    if small:
+        # Keep only the stored bars the batch touches before joining.
+        keys = new.select(*schemas.BAR_KEY)
+        stored = stored.join(F.broadcast(keys), schemas.BAR_KEY, "left_semi")
+    merged = merge_bars(new, stored, how="left", on_tie="arrival")
+    upsert(
+        merged, bar_table, schemas.BAR_KEY, "batch_time", schemas.MERGEABLE_BARS,
+        f"batch-{batch_id}", dates, broadcast_keys=small,
+    )
 
 
 def process_batch(
     lines: DataFrame, batch_id: int, bar_table: str, tick_archive: str | None, dialect: str
 ) -> None:
     ticks = parse_ticks(lines, dialect, keep=("recv_time", "line_no")).persist()
+    new = batch_bars(ticks).persist()
     try:
-        if ticks.isEmpty():
+        count = new.count()
+        if count == 0:
             return
         if tick_archive:
             archive_ticks(ticks, tick_archive, batch_id)
-        merge_into_table(ticks, bar_table, batch_id)
+        merge_into_table(new, bar_table, batch_id, count)
     finally:
+        new.unpersist()
         ticks.unpersist()
 
 
