@@ -177,3 +177,15 @@ def test_bulk_loaded_ticks_keep_collisions_apart(spark, workdir):
     load_ticks(ticks_df(spark, rows), path)
     got = sorted((r["symbol"], r["price"]) for r in read_tick_table(spark, path).collect())
     assert got == [("AAA", None), ("aaa", 12.0)]
+
+
+def test_tick_scan_through_another_format(spark, workdir, sf0001):
+    from tickbars.sources.csv import CSV_OPTIONS
+    from tickbars.sources.tables import read_ticks
+
+    ticks = plans.ticks(spark, sf0001)
+    path = os.path.join(workdir, "ticks-csv")
+    export_csv(ticks, path)
+    again = read_ticks(spark, path, fmt="csv", multiLine="true", **CSV_OPTIONS)
+    assert again.columns == schemas.TICKS.fieldNames()
+    assert again.count() == ticks.count() and again.exceptAll(ticks).count() == 0
