@@ -17,6 +17,11 @@ are dropped.
 
 Tick arrival is not visible inside the aggregation's input order, so the
 ordering key carries it: ``(tx_time, recv_time, line_no, price)``.
+
+State without expiry grows with every bar ever seen, so unless the session
+names a state store provider, the stream uses the RocksDB provider, which
+keeps state on local disk instead of in the executor heap.  The provider is
+recorded in the checkpoint, so a restart keeps it.
 """
 
 from __future__ import annotations
@@ -33,6 +38,15 @@ from tickbars.streaming.archive import archive_ticks
 from tickbars.streaming.table_stream import BROADCAST_BARS, STREAM_ORDER
 
 WINDOWS = {"minute": "1 minute", "hour": "1 hour", "day": "1 day"}
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark) -> None:
+    """Switch the session to the RocksDB state store unless a provider was chosen."""
+    if spark.conf.get(PROVIDER, IN_MEMORY) == IN_MEMORY:
+        spark.conf.set(PROVIDER, ROCKSDB)
 
 
 def state_bars(lines: DataFrame, grain: str = "minute", lateness: str | None = None, dialect: str = "millis") -> DataFrame:
@@ -72,6 +86,7 @@ def stream_bars(
         finally:
             changed.unpersist()
 
+    use_disk_state(lines.sparkSession)
     writer = (
         state_bars(lines, grain, lateness, dialect)
         .writeStream.outputMode("update")
