@@ -70,9 +70,14 @@ def stream_bars(
     dialect: str = "millis",
     trigger: dict | None = None,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the keyed-state bar stream; emitted bars are upserted into
-    ``bar_table``."""
+    ``bar_table``.
+
+    ``state_partitions`` sets how many partitions the state is split into
+    when the query first starts (later starts keep the number recorded in
+    the checkpoint); by default the session's shuffle partitions are used."""
 
     def run(changed: DataFrame, batch_id: int) -> None:
         # The emitted bars are used twice (touched dates, then the write); keep
@@ -97,7 +102,16 @@ def stream_bars(
         writer = writer.queryName(name)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = lines.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        # The query takes its own copy of the settings when it starts.
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def stream_archive(
