@@ -5,9 +5,10 @@ maximum, so half as many hash evaluations fill the bands.  Texts that agree on a
 are candidates.  They are compared in stages that never list all pairs of a bucket:
 
 1. Texts with equal shingle sets become one class, whatever their number.
-2. Every class is compared with one member of its buckets, then with one member of each.
-3. What is still apart within a bucket is compared in full.  A large group of copies
-   has joined by then, so only stragglers meet the rest.
+2. Every class is compared with the smallest one it shares a bucket with, which joins
+   most groups of copies.
+3. Buckets whose members are still apart are compared in blocks: each task counts what a
+   few hundred texts share and returns only links that join components.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from tickbars.llm.components import connected_components
 ROWS = 6  # signature values in a band
 BANDS = 36  # a pair of similarity 0.8 shares no band once in 50,000 times
 BLOCK = 4096  # shingles hashed at once
+SIDE = 512  # nodes of a bucket on each side of a comparison
+COLUMNS = 4096  # shingles counted at once
 _draw = np.random.default_rng(20_240_229)
 _XOR = _draw.integers(0, 1 << 32, (ROWS * BANDS // 2, 1), dtype=np.uint32)
 _MULTIPLY = _draw.integers(0, 1 << 32, (ROWS * BANDS // 2, 1), dtype=np.uint32) | np.uint32(1)
@@ -110,57 +113,74 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     return pairs.join(first, "a").join(second, "b").filter(similar("text_a", "text_b")).select("a", "b")
 
 
-def _apart(rows: DataFrame, links: DataFrame | None) -> DataFrame:
+def _apart(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Bucket rows with their component so far, without buckets that have become one component."""
-    if links is None:
-        return rows.withColumn("component", F.col("node"))
     found = connected_components(links)
     rows = rows.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = rows.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
     return rows.join(split.select("band"), "band", "left_semi")
 
 
-def _sizes_fit(percent: int):
-    """Sets can only be similar enough if their sizes are."""
-    return 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+def _with_lowest(rows: DataFrame, percent: int) -> DataFrame:
+    """Each node with the smallest node that it shares a bucket with."""
+    centers = rows.groupBy("band").agg(F.min(F.struct(F.col("node").alias("b"), F.col("n").alias("m"))).alias("c"))
+    return (
+        rows.join(centers.select("band", "c.*"), "band")
+        .filter((F.col("node") != F.col("b")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m")))
+        .groupBy(F.col("node").alias("a"))
+        .agg(F.min("b").alias("b"))
+    )
 
 
-def _with_centers(rows: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Pairs of every row with one member of its bucket, another member each ``turn``."""
-    order = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
-    centers = (
-        rows.groupBy("band")
-        .agg(F.min(F.struct(order.alias("o"), "node", "n", "component")).alias("c"))
-        .select("band", F.col("c.node").alias("b"), F.col("c.n").alias("m"), F.col("c.component").alias("other"))
+def joining_pairs(sets: list[np.ndarray], components: list[int], percent: int) -> list[tuple[int, int]]:
+    """Positions of similar sets whose links join all components that such links can join."""
+    found, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(found, return_inverse=True, return_counts=True)
+    common = times > 1
+    place = np.cumsum(common) - 1
+    keep = common[column]
+    column, owner = place[column[keep]], owner[keep]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(common.sum()), COLUMNS):
+        a, b = np.searchsorted(column, [first, first + COLUMNS])
+        held = np.zeros((len(sets), COLUMNS), np.float32)
+        held[owner[a:b], column[a:b] - first] = 1
+        shared += held @ held.T
+    sizes, part = np.array([len(s) for s in sets]), np.unique(components, return_inverse=True)[1]
+    union = sizes[:, None] + sizes - shared
+    x, y = np.nonzero((100 * shared >= percent * union) & (part[:, None] < part))
+    _, one_each = np.unique(part[x] * len(sets) + part[y], return_index=True)
+    return list(zip(x[one_each].tolist(), y[one_each].tolist()))
+
+
+def _links_within(rows: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Compare what is still apart within each bucket, ``SIDE`` against ``SIDE`` nodes at a time."""
+    # bands that gather the same nodes need one comparison
+    buckets = rows.groupBy("band").agg(
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", "n")).alias("y")
     )
-    pairs = rows.join(centers, "band").filter((F.col("component") != F.col("other")) & _sizes_fit(percent))
-    if turn == 0:
-        return pairs.groupBy(F.col("node").alias("a")).agg(F.min("b").alias("b"))
-    return pairs.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
-
-
-def _stragglers(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows outside the largest component of their bucket, and the comparisons each bucket would need."""
-    shares = rows.groupBy("band", "component").agg(F.count("*").alias("k"))
-    largest = shares.groupBy("band").agg(
-        F.max(F.struct("k", "component"))["component"].alias("main"),
-        (F.sum("k") * (F.sum("k") - F.max("k"))).alias("work"),
+    buckets = buckets.groupBy("size", "x", "y").agg(F.min("band").alias("band"))
+    sides = F.ceil(F.col("size") / SIDE)
+    mine = F.pmod(F.xxhash64("node", F.lit(1)), sides)
+    blocks = (
+        rows.join(buckets.select("band", "size"), "band")
+        .select("band", "node", "component", mine.alias("i"), F.explode(F.sequence(F.lit(0), sides - 1)).alias("j"))
+        .select("band", "node", "component", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"))
     )
-    return rows.join(largest, "band"), largest
 
+    def compare(block: pa.Table) -> pa.Table:
+        nodes, components = block["node"].to_pylist(), block["component"].to_pylist()
+        pairs = []
+        if len(set(components)) > 1:
+            sets = [shingles(t.as_py(), width) for t in block["text"].cast(pa.binary())]
+            pairs = joining_pairs(sets, components, percent)
+        ends = [pa.array([nodes[p[side]] for p in pairs], pa.int64()) for side in (0, 1)]
+        return pa.Table.from_arrays(ends, ["a", "b"])
 
-def _all_apart(rows: DataFrame, percent: int) -> DataFrame:
-    """Every pair of a bucket that is not yet in one component."""
-    marked, _ = _stragglers(rows)
-    outside = marked.filter("component <> main").select(
-        "band", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("other")
-    )
-    pairs = marked.join(outside, "band").filter(
-        (F.col("component") != F.col("other"))
-        & ((F.col("component") == F.col("main")) | (F.col("node") < F.col("b")))
-        & _sizes_fit(percent)
-    )
-    return pairs.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
+    held = blocks.join(texts.withColumnRenamed("doc_id", "node"), "node")
+    return held.groupBy("band", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -189,22 +209,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         texts.join(rows.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidates"
     )
 
-    links = materialize(_confirmed(_with_centers(_apart(rows, None), 0, percent), texts, width, percent), "confirmed")
-    turn, found = 1, links.count()
-    while True:
-        left = materialize(_apart(rows, links), "buckets")
-        work = _stragglers(left)[1].agg(F.coalesce(F.sum("work"), F.lit(0))).first()[0]
-        if not work:
-            break
-        # comparing all that is apart costs no more than another turn, or another turn joins nothing
-        last = work <= 4 * left.count() or not found
-        pairs = _all_apart(left, percent) if last else _with_centers(left, turn, percent)
-        new = materialize(_confirmed(pairs, texts, width, percent), "confirmed")
-        found = new.count()
-        links = links.union(new)
-        if last:
-            break
-        turn += 1
+    links = materialize(_confirmed(_with_lowest(rows, percent), texts, width, percent), "confirmed")
+    left = materialize(_apart(rows, links), "buckets")
+    links = links.union(materialize(_links_within(left, texts, width, percent), "confirmed"))
 
     ends = connected_components(links)
     named = (
