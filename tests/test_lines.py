@@ -107,3 +107,12 @@ def test_price_text(spark):
     assert texts == ["12", "0", "253.54", "100000000000000000000", "0.00000015"]
     millis = [r["value"].split(".")[-1] for r in format_ticks(ticks, "millis").collect()]
     assert set(millis) == {"5"}
+
+
+def test_prices_of_any_size_survive_formatting(spark):
+    prices = [1e39, -1e39, 1.7976931348623157e308, 1e-40, 1.2345678901234567e-25, 12345678.9, 1e7, 5e-324, 0.001, 253.54]
+    rows = [(i, "AAA", ts("2016-04-01 09:30:00.500"), p, None, None) for i, p in enumerate(prices)]
+    lines = format_ticks(spark.createDataFrame(rows, schemas.TICKS), "fraction", keep=("seq",))
+    assert lines.filter("value rlike '[eE]'").count() == 0
+    back = parse_ticks(lines, "fraction", keep=("seq",)).orderBy("seq").collect()
+    assert [r["price"] for r in back] == prices

@@ -14,7 +14,7 @@ from tickbars.operators.bars import ohlc
 from tickbars.operators.lines import parse_ticks
 from tickbars.sources import snapshot
 from tickbars.sources.feed import read_line_stream
-from tickbars.sources.tables import read_bars, write_table
+from tickbars.sources.tables import compact_bars, read_bars, write_table
 from tickbars.streaming.archive import read_archive
 from tickbars.streaming.snapshot_stream import stream_to_snapshot
 from tickbars.streaming.state_stream import stream_bars
@@ -143,14 +143,14 @@ def test_replayed_batches_change_nothing(spark, workdir):
     batch = spark.createDataFrame([(recv, line) for line in _feed_rows()[1]], schemas.FEED_LINES).select(
         "recv_time", F.lit(0).alias("line_no"), "value"
     )
-    table_stream.process_batch(batch, 0, table, archive, "fraction")
+    table_stream.process_batch(batch, "query-0", table, archive, "fraction")
     bars, ticks = rows_of(read_bars(spark, table, mergeable=True)), rows_of(read_archive(spark, archive))
-    table_stream.process_batch(batch, 0, table, archive, "fraction")
+    table_stream.process_batch(batch, "query-0", table, archive, "fraction")
     assert rows_of(read_bars(spark, table, mergeable=True)) == bars
     assert rows_of(read_archive(spark, archive)) == ticks
-    snapshot_stream.process_batch(batch, 0, store, None, "2 minutes", True, "fraction")
+    snapshot_stream.process_batch(batch, "query-0", store, None, "2 minutes", True, "fraction")
     first = rows_of(snapshot.read_snapshot(spark, store))
-    snapshot_stream.process_batch(batch, 0, store, None, "2 minutes", True, "fraction")
+    snapshot_stream.process_batch(batch, "query-0", store, None, "2 minutes", True, "fraction")
     assert rows_of(snapshot.read_snapshot(spark, store)) == first
     assert snapshot.complete_versions(spark, store) == [0]
 
@@ -175,3 +175,62 @@ def test_text_deliveries_keep_line_order_for_ties(spark, workdir):
     bars = rows_of(read_bars(spark, table, mergeable=True))
     assert [b[2:6] for b in bars] == [(18.0, 19.0, 16.0, 19.0)]
     assert bars[0][6] == naive(ts("2016-04-01 09:30:00.079"))
+
+
+def test_new_checkpoint_keeps_what_earlier_queries_wrote(spark, workdir):
+    table, archive, store = (os.path.join(workdir, p) for p in ("bars", "archive", "store"))
+    state_table = os.path.join(workdir, "state-bars")
+    for run, symbols in enumerate((["AAA", "BBB"], ["CCC", "DDD"])):
+        landing, ckpt = (os.path.join(workdir, f"{p}-{run}") for p in ("landing", "ckpt"))
+        for i, symbol in enumerate(symbols):
+            recv = dt.datetime(2016, 4, 1, 9, 33, i, tzinfo=dt.timezone.utc)
+            _deliver(spark, landing, i, [f"{symbol},{10 + i},2016-04-01 09:30:1{i}.000000"], recv)
+        stream = read_line_stream(spark, landing)
+        _run(stream_to_table(stream, table, f"{ckpt}/table", archive, trigger=ALL))
+        _run(stream_to_snapshot(stream, store, f"{ckpt}/snapshot", trigger=ALL))
+        _run(stream_bars(stream, state_table, f"{ckpt}/state", trigger=ALL))
+    everything = ["AAA", "BBB", "CCC", "DDD"]
+    for found in (
+        read_bars(spark, table, mergeable=True),
+        read_bars(spark, state_table, mergeable=True),
+        read_archive(spark, archive),
+        snapshot.read_snapshot(spark, store),
+    ):
+        assert [r["symbol"] for r in found.orderBy("symbol").collect()] == everything
+
+
+def test_small_batch_leaves_stored_files_alone_and_compaction_keeps_rows(spark, workdir):
+    table, compacted = os.path.join(workdir, "bars"), os.path.join(workdir, "compacted")
+    stored = spark.createDataFrame(
+        [("CCC", ts("2016-04-01 09:30"), 1.0, 1.0, 1.0, 1.0, ts("2016-04-01 09:30:01"), ts("2016-04-01 09:30:01"))],
+        schemas.MERGEABLE_BARS,
+    )
+    write_table(stored, table, "batch_time")
+
+    def files():
+        folder = os.path.join(table, "dt=2016-04-01")
+        return {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder)}
+
+    before = files()
+    recv = dt.datetime(2016, 4, 1, 9, 33, tzinfo=dt.timezone.utc)
+    _deliver(spark, os.path.join(workdir, "landing"), 0, ["CCC,5,2016-04-01 09:30:20.000000"], recv)
+    stream = read_line_stream(spark, os.path.join(workdir, "landing"))
+    _run(stream_to_table(stream, table, os.path.join(workdir, "ckpt"), trigger=ALL))
+    assert files() == before
+    current = rows_of(read_bars(spark, table, mergeable=True))
+    assert [r[2:6] for r in current] == [(1.0, 5.0, 1.0, 5.0)]
+    compact_bars(spark, table, compacted)
+    assert rows_of(read_bars(spark, compacted, mergeable=True)) == current
+
+
+def test_bars_do_not_depend_on_the_session_time_zone(spark, workdir):
+    recv = dt.datetime(2016, 4, 1, 9, 33, tzinfo=dt.timezone.utc)
+    _deliver(spark, os.path.join(workdir, "landing"), 0, ["AAA,5,2016-04-01 09:30:20.000000"], recv)
+    table = os.path.join(workdir, "bars")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        stream = read_line_stream(spark, os.path.join(workdir, "landing"))
+        _run(stream_to_table(stream, table, os.path.join(workdir, "ckpt"), trigger=ALL))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert read_bars(spark, table, mergeable=True).first()["batch_time"] == naive(ts("2016-04-01 09:30"))

@@ -106,8 +106,8 @@ def test_bar_tables_job_rolls_up(spark, workdir, sf001):
 
 def test_csv_round_trip_of_odd_values(spark, workdir):
     # Made-up free text with commas, quotes, line breaks and a long value.
-    odd = ["ME-1,ord=5", 'say "hi"', "two\nlines", "x" * 5000, None, ""]
-    rows = [(i, "AAA", dt.datetime(2016, 4, 1, 9, 30, 0, i, tzinfo=dt.timezone.utc),
+    odd = ["ME-1,ord=5", 'say "hi"', "two\nlines", "x" * 5000, None, "", "  padded ", "\t"]
+    rows = [(i, "AAA " if i % 2 else "AAA", dt.datetime(2016, 4, 1, 9, 30, 0, i, tzinfo=dt.timezone.utc),
              float("nan") if i == 0 else float(i), None if i % 2 else i, text)
             for i, text in enumerate(odd)]
     ticks = spark.createDataFrame(rows, schemas.TICKS)
@@ -121,8 +121,6 @@ def test_csv_round_trip_of_odd_values(spark, workdir):
             a, b = got[seq][name], row[name]
             if isinstance(b, float) and b != b:
                 assert a != a
-            elif b == "":
-                assert a in ("", None)
             else:
                 assert a == b, (seq, name, a, b)
     header = open(next(os.path.join(path, f) for f in sorted(os.listdir(path)) if f.endswith(".csv"))).readline()

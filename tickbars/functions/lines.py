@@ -114,11 +114,21 @@ def reject_reason(fields: Column, price: Column, tx_time: Column, dialect: str)
     )
 
 
-def _plain_decimal(text: Column, scale: int) -> Column:
-    """A number written with an exponent, spelled out with ``scale`` decimals
-    and trailing zeros removed."""
-    spelled = text.try_cast(f"decimal(38,{scale})").cast("string")
-    return F.regexp_replace(F.regexp_replace(spelled, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+def _spelled_out(text: Column) -> Column:
+    """A number written with an exponent (``-1.25E-7``) in plain digits, however
+    large or small it is."""
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    mantissa = F.regexp_replace(F.substring_index(text, "E", 1), r"[-.]", "")
+    digits = F.regexp_replace(mantissa, r"0+$", "")
+    # how many digits stand before the decimal point
+    point = F.substring_index(text, "E", -1).cast("int") + 1
+    n = F.length(digits)
+    plain = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
+        .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, n)))
+    )
+    return F.concat(sign, plain)
 
 
 def price_to_text(price: Column) -> Column:
@@ -130,9 +140,7 @@ def price_to_text(price: Column) -> Column:
     # Spark writes very large or small doubles with an exponent; spell those out.
     return (
         F.when(whole & (F.abs(price) < F.lit(1e18)), price.cast("long").cast("string"))
-        .when(whole, _plain_decimal(shortest, 0))
-        .when(shortest.contains("E") & (F.abs(price) >= F.lit(1.0)), _plain_decimal(shortest, 18))
-        .when(shortest.contains("E"), _plain_decimal(shortest, 37))
+        .when(shortest.contains("E"), _spelled_out(shortest))
         .otherwise(shortest)
     )
 

@@ -40,6 +40,12 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has written in this run."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path``; empty when it is missing."""
     fs, hpath = _fs_and_path(spark, path)

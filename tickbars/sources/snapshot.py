@@ -15,13 +15,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tickbars import schemas
 from tickbars.sources import fs
 
 SEEN = StructType(
-    [StructField("version", LongType(), True), StructField("seen", TimestampType(), True)]
+    [
+        StructField("version", LongType(), True),
+        StructField("seen", TimestampType(), True),
+        StructField("write", StringType(), True),
+    ]
 )
 
 
@@ -33,23 +37,40 @@ def seen_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/_seen/version={version}"
 
 
+def _numbers(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers that have a folder, newest first."""
+    names = fs.child_names(spark, root)
+    return sorted((int(n.split("=", 1)[1]) for n in names if n.startswith("version=")), reverse=True)
+
+
+def _is_complete(spark: SparkSession, root: str, version: int) -> bool:
+    return fs.is_complete(spark, version_path(root, version)) and fs.is_complete(spark, seen_path(root, version))
+
+
 def complete_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers whose folder holds a committed write, ascending."""
-    versions = []
-    for name in fs.child_names(spark, root):
-        if name.startswith("version="):
-            number = int(name.split("=", 1)[1])
-            if fs.is_complete(spark, version_path(root, number)) and fs.is_complete(
-                spark, seen_path(root, number)
-            ):
-                versions.append(number)
-    return sorted(versions)
+    return [v for v in reversed(_numbers(spark, root)) if _is_complete(spark, root, v)]
 
 
 def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
     """The newest complete version, optionally only among those below ``below``."""
-    versions = [v for v in complete_versions(spark, root) if below is None or v < below]
-    return versions[-1] if versions else None
+    numbers = (v for v in _numbers(spark, root) if below is None or v < below)
+    return next((v for v in numbers if _is_complete(spark, root, v)), None)
+
+
+def next_version(spark: SparkSession, root: str, write: str) -> int:
+    """The number for the write named ``write``: one above the newest complete version, or
+    that version itself if it came from the same write, which is then being repeated."""
+    newest = latest_version(spark, root)
+    if newest is None:
+        return 0
+    return newest if read_seen(spark, root, newest).first()["write"] == write else newest + 1
+
+
+def drop_own_version(spark: SparkSession, root: str, version: int) -> None:
+    """Remove a version that the caller has written in this run and no longer needs."""
+    fs.remove_own(spark, version_path(root, version))
+    fs.remove_own(spark, seen_path(root, version))
 
 
 def read_version(spark: SparkSession, root: str, version: int | None) -> DataFrame:
@@ -71,13 +92,15 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return read_version(spark, root, latest_version(spark, root))
 
 
-def write_version(bars: DataFrame, seen: Column, root: str, version: int) -> None:
-    """Write ``bars`` as ``version`` together with its ``seen`` time.
+def write_version(bars: DataFrame, seen: Column, root: str, version: int, write: str = "") -> None:
+    """Write ``bars`` as ``version`` together with its ``seen`` time and the name of the write.
 
     The seen record goes first, so a version whose bars are committed always
     has one.  Rewriting a version (a replayed micro-batch) replaces it."""
     spark = bars.sparkSession
-    record = spark.range(1).select(F.lit(version).cast("long").alias("version"), seen.alias("seen"))
+    record = spark.range(1).select(
+        F.lit(version).cast("long").alias("version"), seen.alias("seen"), F.lit(write).alias("write")
+    )
     record.write.mode("overwrite").parquet(seen_path(root, version))
     bars.select(*schemas.MERGEABLE_COLUMNS).write.mode("overwrite").parquet(
         version_path(root, version)

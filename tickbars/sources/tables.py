@@ -14,13 +14,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 
 from tickbars import schemas
 from tickbars.operators.keys import current_rows, latest_by_key
 from tickbars.sources import fs
 
 DT = "dt"
+CHANGES = "_changes"  # appended bars live below the table, hidden from plain reads
+WRITTEN = StructField("written_at", TimestampType(), True)
+FILES_PER_WRITE = 8  # most files that one append adds to a date
 
 
 def table_path(root: str, name: str) -> str:
@@ -28,9 +31,10 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet with a declared schema; a missing table reads as empty."""
-    if not fs.exists(spark, path):
+def read_table(spark: SparkSession, path: str, schema: StructType, missing_ok: bool = False) -> DataFrame:
+    """Read Parquet with a declared schema.  A missing table is an error unless
+    ``missing_ok`` says that it may not have been written yet; it then reads as empty."""
+    if missing_ok and not fs.exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -91,9 +95,57 @@ def write_bars(bars: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def read_bars(spark: SparkSession, path: str, mergeable: bool = False) -> DataFrame:
     """Read a bar table written by :func:`write_bars` with its declared schema,
-    without the partition column."""
-    schema = schemas.MERGEABLE_BARS if mergeable else schemas.BARS
-    return read_table(spark, path, partitioned_schema(schema)).drop(DT)
+    without the partition column.  Changes that streams have appended count."""
+    return read_current_bars(spark, path, schemas.MERGEABLE_BARS if mergeable else schemas.BARS).drop(DT)
+
+
+def read_current_bars(
+    spark: SparkSession, path: str, schema: StructType, dates: list | None = None, missing_ok: bool = False
+) -> DataFrame:
+    """The bar table at ``path`` with ``dt``: per key the bar appended last, else the one
+    in the table itself.  ``dates`` limits what is read to those partitions."""
+    full = partitioned_schema(schema)
+    changes = f"{path.rstrip('/')}/{CHANGES}"
+    appended = fs.has_data(spark, changes)
+    # a stream can start without a table, which then consists of its changes
+    based = any(name.startswith(f"{DT}=") for name in fs.child_names(spark, path))
+    if not based and not appended:
+        return read_table(spark, path, full, missing_ok)
+    rows = spark.read.schema(full).parquet(path) if based else spark.createDataFrame([], full)
+    if dates is not None:
+        rows = rows.where(F.col(DT).isin(dates))
+    if not appended:
+        return rows
+    new = spark.read.schema(StructType([*full.fields, WRITTEN])).parquet(changes).drop("write")
+    if dates is not None:
+        new = new.where(F.col(DT).isin(dates))
+    first = F.lit("0001-01-01").cast("timestamp").alias(WRITTEN.name)
+    log = rows.select("*", first).unionByName(new)
+    return latest_by_key(log, schemas.BAR_KEY, WRITTEN.name).select(*full.fieldNames())
+
+
+def append_bars(changed: DataFrame, path: str, schema: StructType, write: str) -> None:
+    """Append changed bars beside the table at ``path``; readers take them over older ones.
+
+    ``write`` names this write: repeating it replaces what it wrote before.  Only the given
+    bars are written, whatever the table holds; :func:`compact_bars` folds them in."""
+    rows = with_partition(changed, "batch_time").select(*schema.fieldNames(), DT)
+    (
+        rows.select("*", F.current_timestamp().alias(WRITTEN.name), F.lit(write).alias("write"))
+        .coalesce(FILES_PER_WRITE)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(DT, "write")
+        .parquet(f"{path.rstrip('/')}/{CHANGES}")
+    )
+
+
+def compact_bars(spark: SparkSession, path: str, target: str, schema: StructType = schemas.MERGEABLE_BARS) -> None:
+    """Write the current bars of ``path`` as a table without changes at ``target``.
+
+    The old table stays as it is, so a stopped compaction loses nothing; readers and streams
+    move to ``target`` once this returns."""
+    write_table(read_current_bars(spark, path, schema), target, "batch_time")
 
 
 def upsert(
@@ -104,14 +156,11 @@ def upsert(
     schema: StructType,
     token: str | None = None,
     dates: list | None = None,
-    broadcast_keys: bool = False,
 ) -> None:
     """Replace the rows of ``path`` whose key is in ``new``, keep all others.
 
     Only the date partitions ``new`` touches are read and rewritten; pass
-    ``dates`` when the caller already knows them.  ``broadcast_keys`` is for
-    callers that have checked ``new`` is small: its keys are then broadcast
-    to drop replaced rows, so the stored partitions are not shuffled.  The
+    ``dates`` when the caller already knows them.  The
     rewritten partitions are first written whole to ``_staging/<token>``
     under the table (never overwriting what is being read), then swapped in
     with a dynamic partition overwrite.  A retry with the same ``token``
@@ -125,7 +174,8 @@ def upsert(
         # Nothing stored yet: the new rows are the table.
         _swap_in(incoming, path)
         return
-    token = token or uuid.uuid4().hex
+    # without a token nobody can come back for the staged copy
+    own, token = token is None, token or uuid.uuid4().hex
     stage = f"{path.rstrip('/')}/_staging/{token}"
     if not fs.is_complete(spark, stage):
         # The touched dates: one value per day the new rows span.
@@ -133,13 +183,12 @@ def upsert(
         if not touched:
             return
         stored = spark.read.schema(full_schema).parquet(path).where(F.col(DT).isin(touched))
-        replaced = incoming.select(*keys)
-        kept = stored.join(F.broadcast(replaced) if broadcast_keys else replaced, list(keys), "left_anti")
-        # Each rewrite regenerates its dates from the scan's splits, so files per
-        # date stay few without a range shuffle; sorting keeps them clustered.
-        result = kept.unionByName(incoming).sortWithinPartitions(DT, *keys)
+        kept = stored.join(incoming.select(*keys), list(keys), "left_anti")
+        result = laid_out(kept.unionByName(incoming), keys)
         result.write.mode("overwrite").partitionBy(DT).parquet(stage)
     _swap_in(spark.read.schema(full_schema).parquet(stage), path)
+    if own:
+        fs.remove_own(spark, stage)
 
 
 def touched_dates(rows: DataFrame) -> list:

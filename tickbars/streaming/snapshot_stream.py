@@ -1,13 +1,15 @@
 """Snapshot-backed bar stream: a rolling snapshot of recent minute bars kept
 as numbered versions (:mod:`tickbars.sources.snapshot`).
 
-For micro-batch ``n`` the job reads the newest complete version below ``n``
-(or the initial snapshot when there is none), merges the batch's bars into
-it, keeps the bars younger than ``horizon`` before the greatest tick time
-seen so far, and writes the result as version ``n``.  It never overwrites
-the version it reads; a replayed batch reads the same previous version and
-writes the same version ``n`` again; a version half written by a stopped run
-has no ``_SUCCESS`` and is never read; an empty micro-batch writes nothing.
+For each micro-batch the job reads the newest complete version (or the
+initial snapshot when there is none), merges the batch's bars into it, keeps
+the bars younger than ``horizon`` before the greatest tick time seen so far,
+and writes the result as the next version, whichever query wrote the one
+before.  It never overwrites the version it reads.  A version records its query
+and micro-batch, so a replayed batch finds its own version, reads the one before
+it and writes the same again.  A version half written by a stopped run has no
+``_SUCCESS`` and is never read; an empty micro-batch writes nothing.  Of the
+versions it has written itself, a running query keeps the newest ``KEEP``.
 
 Expiry is measured from the greatest tick time seen, so a replay expires the
 same bars as the first run; ``clock=True`` measures it from the wall clock
@@ -29,13 +31,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tickbars.operators.lines import parse_ticks
 from tickbars.operators.merge import merge_bars, retain_recent
 from tickbars.operators.ordering import preview
+from tickbars.session import ensure_utc
 from tickbars.sources import snapshot
+from tickbars.streaming.identity import query_id, write_name
 from tickbars.streaming.table_stream import batch_bars
 
+KEEP = 3  # versions: readers of the one before the newest can finish
 
-def previous_snapshot(spark, store: str, batch_id: int, initial: DataFrame | None):
-    """The snapshot a batch starts from and the greatest tick time seen."""
-    version = snapshot.latest_version(spark, store, below=batch_id)
+
+def previous_snapshot(spark, store: str, number: int, initial: DataFrame | None):
+    """The snapshot that version ``number`` starts from and the greatest tick time seen."""
+    version = snapshot.latest_version(spark, store, below=number)
     if version is None:
         bars = initial if initial is not None else snapshot.read_version(spark, store, None)
         return bars, None
@@ -45,7 +51,7 @@ def previous_snapshot(spark, store: str, batch_id: int, initial: DataFrame | Non
 
 def process_batch(
     lines: DataFrame,
-    batch_id: int,
+    write: str,
     store: str,
     initial: DataFrame | None,
     horizon: str,
@@ -53,14 +59,16 @@ def process_batch(
     dialect: str,
     clock: bool = False,
     show: int = 0,
-) -> None:
+) -> int | None:
+    """Write the version of one micro-batch and return its number; None without ticks."""
     spark = lines.sparkSession
     ticks = parse_ticks(lines, dialect, keep=("recv_time", "line_no")).persist()
     try:
         latest_tick = ticks.select(F.max("tx_time").alias("t")).first()["t"]
         if latest_tick is None:
-            return
-        prev, seen = previous_snapshot(spark, store, batch_id, initial)
+            return None
+        number = snapshot.next_version(spark, store, write)
+        prev, seen = previous_snapshot(spark, store, number, initial)
         seen = latest_tick if seen is None else max(seen, latest_tick)
         if keep_stored:
             merged = merge_bars(batch_bars(ticks), prev, how="full", on_tie="arrival")
@@ -68,9 +76,10 @@ def process_batch(
             merged = merge_bars(batch_bars(ticks), prev, how="left", on_tie="incoming")
         as_of = F.current_timestamp() if clock else F.lit(seen)
         kept = retain_recent(merged, as_of, horizon)
-        snapshot.write_version(kept, F.lit(seen), store, batch_id)
+        snapshot.write_version(kept, F.lit(seen), store, number, write)
         if show:
-            preview(snapshot.read_version(spark, store, batch_id), show).show(show, truncate=False)
+            preview(snapshot.read_version(spark, store, number), show).show(show, truncate=False)
+        return number
     finally:
         ticks.unpersist()
 
@@ -94,8 +103,17 @@ def stream_to_snapshot(
     complete version yet (for example the newest version of an existing
     snapshot table)."""
 
+    ensure_utc(lines.sparkSession)
+    written: list[int] = []
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, batch_id, store, initial, horizon, keep_stored, dialect, clock, show)
+        spark = batch.sparkSession
+        write = write_name(query_id(spark, checkpoint), batch_id)
+        number = process_batch(batch, write, store, initial, horizon, keep_stored, dialect, clock, show)
+        if number is not None and number not in written:
+            written.append(number)
+        while len(written) > KEEP:
+            snapshot.drop_own_version(spark, store, written.pop(0))
 
     writer = lines.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if name:

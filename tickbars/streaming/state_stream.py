@@ -1,12 +1,12 @@
 """Keyed-state bar stream: bars kept in Spark's state store, the changed
-ones upserted after every micro-batch.
+ones appended to the bar table after every micro-batch.
 
 The bar of each (symbol, bucket) is a streaming aggregation over
 ``window(tx_time, width)`` in update mode: each micro-batch folds its ticks
 into the state (partial aggregation first, so a busy symbol sends one
 partial bar per task) and emits only the bars it changed.  Those are
-upserted whole into the bar table, keyed by the batch id, so a replayed
-batch writes the same bars again.  The state lives in the checkpoint and is
+appended whole to the bar table under the name of the query and batch, so a
+replayed batch writes the same bars again.  The state lives in the checkpoint and is
 restored on restart.
 
 Without ``lateness`` the state never expires, so a late tick of any age still
@@ -26,27 +26,44 @@ recorded in the checkpoint, so a restart keeps it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickbars import schemas
 from tickbars.operators.bars import bar_aggregates
 from tickbars.operators.lines import parse_ticks
-from tickbars.sources.tables import upsert
+from tickbars.session import ensure_utc
+from tickbars.sources.tables import append_bars
 from tickbars.streaming.archive import archive_ticks
-from tickbars.streaming.table_stream import BROADCAST_BARS, STREAM_ORDER
+from tickbars.streaming.identity import query_id, write_name
+from tickbars.streaming.table_stream import STREAM_ORDER
 
 WINDOWS = {"minute": "1 minute", "hour": "1 hour", "day": "1 day"}
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_disk_state(spark) -> None:
-    """Switch the session to the RocksDB state store unless a provider was chosen."""
-    if spark.conf.get(PROVIDER, IN_MEMORY) == IN_MEMORY:
-        spark.conf.set(PROVIDER, ROCKSDB)
+@contextmanager
+def start_settings(spark: SparkSession, state_partitions: int | None):
+    """Settings a query copies when it starts: state on disk unless the session names a
+    provider, and the number of state partitions.  The session gets its own back."""
+    own = spark.conf.getAll
+    wanted = {} if PROVIDER in own else {PROVIDER: ROCKSDB}
+    if state_partitions is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in wanted:
+            if key in own:
+                spark.conf.set(key, own[key])
+            else:
+                spark.conf.unset(key)
 
 
 def state_bars(lines: DataFrame, grain: str = "minute", lateness: str | None = None, dialect: str = "millis") -> DataFrame:
@@ -72,26 +89,20 @@ def stream_bars(
     name: str | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the keyed-state bar stream; emitted bars are upserted into
+    """Start the keyed-state bar stream; emitted bars are appended to
     ``bar_table``.
 
     ``state_partitions`` sets how many partitions the state is split into
     when the query first starts (later starts keep the number recorded in
     the checkpoint); by default the session's shuffle partitions are used."""
 
+    spark = lines.sparkSession
+    ensure_utc(spark)
+
     def run(changed: DataFrame, batch_id: int) -> None:
-        # The emitted bars are used twice (touched dates, then the write); keep
-        # them so the stateful step is not evaluated again.
-        changed = changed.persist()
-        try:
-            upsert(
-                changed, bar_table, schemas.BAR_KEY, "batch_time", schemas.MERGEABLE_BARS,
-                f"batch-{batch_id}", broadcast_keys=changed.count() <= BROADCAST_BARS,
-            )
-        finally:
-            changed.unpersist()
+        write = write_name(query_id(changed.sparkSession, checkpoint), batch_id)
+        append_bars(changed, bar_table, schemas.MERGEABLE_BARS, write)
 
-    use_disk_state(lines.sparkSession)
     writer = (
         state_bars(lines, grain, lateness, dialect)
         .writeStream.outputMode("update")
@@ -102,16 +113,8 @@ def stream_bars(
         writer = writer.queryName(name)
     if trigger:
         writer = writer.trigger(**trigger)
-    if state_partitions is None:
+    with start_settings(spark, state_partitions):
         return writer.start()
-    spark = lines.sparkSession
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        # The query takes its own copy of the settings when it starts.
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def stream_archive(
@@ -123,12 +126,14 @@ def stream_archive(
 ) -> StreamingQuery:
     """Archive the accepted ticks of a replayable line stream, as a second
     query beside :func:`stream_bars` with its own checkpoint."""
+    ensure_utc(lines.sparkSession)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         ticks = parse_ticks(batch, dialect, keep=("recv_time", "line_no")).persist()
         try:
             if not ticks.isEmpty():
-                archive_ticks(ticks, tick_archive, batch_id)
+                write = write_name(query_id(batch.sparkSession, checkpoint), batch_id)
+                archive_ticks(ticks, tick_archive, write)
         finally:
             ticks.unpersist()
 

@@ -9,38 +9,29 @@ Every micro-batch runs the batch operators on its own rows inside
 3. aggregate the batch's mergeable minute bars;
 4. read only the stored bars of the dates those bars touch and merge
    (``how="left"``, ties by arrival);
-5. upsert the merged bars, rewriting only the touched dates.
+5. append the merged bars to the table, which writes those bars only.
 
-Merging a bar with itself changes nothing and the upsert is keyed by the
-batch id, so a micro-batch replayed after a restart leaves the bar table and
-the archive as they were.  An empty micro-batch writes nothing.
+Merging a bar with itself changes nothing and every write carries the name of
+its query and micro-batch, so a micro-batch replayed after a restart leaves the
+bar table and the archive as they were, and a new query adds to what others wrote.  An empty micro-batch writes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickbars import schemas
 from tickbars.operators.bars import ohlc
 from tickbars.operators.lines import parse_ticks
 from tickbars.operators.merge import merge_bars
-from tickbars.sources.tables import (
-    DT,
-    partitioned_schema,
-    read_table,
-    touched_dates,
-    upsert,
-    with_partition,
-)
+from tickbars.session import ensure_utc
+from tickbars.sources.tables import append_bars, read_current_bars, touched_dates, with_partition
 from tickbars.streaming.archive import archive_ticks
+from tickbars.streaming.identity import query_id, write_name
 
 # Ticks of one key are ordered by trade time, then by arrival.
 STREAM_ORDER = ("tx_time", "recv_time", "line_no", "price")
-# A micro-batch with at most this many bars has its keys broadcast to the
-# stored side; a larger one is joined by shuffling both sides.
-BROADCAST_BARS = 200_000  # about 8 MB of (symbol, batch_time) keys
 
 
 def batch_bars(ticks: DataFrame, grain: str = "minute") -> DataFrame:
@@ -48,37 +39,25 @@ def batch_bars(ticks: DataFrame, grain: str = "minute") -> DataFrame:
     return ohlc(ticks, grain, order=STREAM_ORDER, with_times=True)
 
 
-def merge_into_table(new: DataFrame, bar_table: str, batch_id: int, count: int) -> None:
-    """Merge a micro-batch's ``count`` new bars into the bar table."""
-    spark = new.sparkSession
+def merge_into_table(new: DataFrame, bar_table: str, write: str) -> None:
+    """Merge a micro-batch's new bars with the stored ones they touch and append the result."""
     dates = touched_dates(with_partition(new, "batch_time"))
-    small = count <= BROADCAST_BARS
-    # Only the touched dates of the stored table are read (partition pruning).
-    stored = read_table(spark, bar_table, partitioned_schema(schemas.MERGEABLE_BARS))
-    stored = stored.where(F.col(DT).isin(dates)).drop(DT)
-    if small:
-        # Keep only the stored bars the batch touches before joining.
-        keys = new.select(*schemas.BAR_KEY)
-        stored = stored.join(F.broadcast(keys), schemas.BAR_KEY, "left_semi")
-    merged = merge_bars(new, stored, how="left", on_tie="arrival")
-    upsert(
-        merged, bar_table, schemas.BAR_KEY, "batch_time", schemas.MERGEABLE_BARS,
-        f"batch-{batch_id}", dates, broadcast_keys=small,
-    )
+    stored = read_current_bars(new.sparkSession, bar_table, schemas.MERGEABLE_BARS, dates, missing_ok=True)
+    merged = merge_bars(new, stored.select(*schemas.MERGEABLE_COLUMNS), how="left", on_tie="arrival")
+    append_bars(merged, bar_table, schemas.MERGEABLE_BARS, write)
 
 
 def process_batch(
-    lines: DataFrame, batch_id: int, bar_table: str, tick_archive: str | None, dialect: str
+    lines: DataFrame, write: str, bar_table: str, tick_archive: str | None, dialect: str
 ) -> None:
     ticks = parse_ticks(lines, dialect, keep=("recv_time", "line_no")).persist()
     new = batch_bars(ticks).persist()
     try:
-        count = new.count()
-        if count == 0:
+        if new.isEmpty():
             return
         if tick_archive:
-            archive_ticks(ticks, tick_archive, batch_id)
-        merge_into_table(new, bar_table, batch_id, count)
+            archive_ticks(ticks, tick_archive, write)
+        merge_into_table(new, bar_table, write)
     finally:
         new.unpersist()
         ticks.unpersist()
@@ -100,8 +79,11 @@ def stream_to_table(
     ``trigger`` is passed to ``DataStreamWriter.trigger``, for example
     ``{"processingTime": "30 seconds"}`` or ``{"availableNow": True}``."""
 
+    ensure_utc(lines.sparkSession)
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, batch_id, bar_table, tick_archive, dialect)
+        write = write_name(query_id(batch.sparkSession, checkpoint), batch_id)
+        process_batch(batch, write, bar_table, tick_archive, dialect)
 
     writer = lines.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if name:
