@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("ticks", "feed_lines", "stored_bars", "bar_snapshot")
+TABLES = ("ticks", "feed_lines", "stored_bars", "bar_snapshot", "tick_archive")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
@@ -39,9 +39,10 @@ def _normalise(df: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
     return out
 
 
-def same_rows(spark_df, expected: pd.DataFrame) -> tuple[bool, str]:
+def same_rows(spark_df, expected: pd.DataFrame, rtol: float = 0) -> tuple[bool, str]:
     """True when the Spark result and ``expected`` hold the same multiset of
-    rows (NaN equals NaN, null equals null), whatever their order."""
+    rows (NaN equals NaN, null equals null), whatever their order.  ``rtol`` is
+    for sums of doubles, whose last digits depend on the order of adding."""
     got = spark_df.toPandas()
     columns = list(spark_df.columns)
     if list(expected.columns) != columns:
@@ -57,7 +58,7 @@ def same_rows(spark_df, expected: pd.DataFrame) -> tuple[bool, str]:
         x, y = a[c], b[c]
         both_null = x.isna() & y.isna()
         if pd.api.types.is_float_dtype(x) or pd.api.types.is_float_dtype(y):
-            eq = np.isclose(x.astype(float), y.astype(float), rtol=0, atol=0, equal_nan=True)
+            eq = np.isclose(x.astype(float), y.astype(float), rtol=rtol, atol=0, equal_nan=True)
             eq = eq | both_null.to_numpy()
         else:
             eq = (x == y).to_numpy() | both_null.to_numpy()

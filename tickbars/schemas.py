@@ -83,6 +83,13 @@ MERGEABLE_BARS = StructType(
 # The stored minute bar table as written by a keyed store, with its write time.
 STORED_BARS = StructType(MERGEABLE_BARS.fields + _fields(("written_at", TimestampType())))
 
+# Ticks as a stream's micro-batches appended them; later writes have greater ids.
+TICK_ARCHIVE = StructType(
+    _fields(
+        ("write_id", LongType()), ("symbol", StringType()), ("tx_time", TimestampType()), ("price", DoubleType())
+    )
+)
+
 # Numbered versions of the rolling snapshot in one table.
 SNAPSHOT_VERSIONS = StructType(_fields(("version", LongType())) + MERGEABLE_BARS.fields)
 
