@@ -96,11 +96,13 @@ def mixing_plan(docs: DataFrame, seed: int = 7, **targets) -> DataFrame:
         F.coalesce("last", F.shiftleft("slice", 64 - (SLICES - 1).bit_length()) - 1).alias("last"),
         (F.col("last").isNull() & (F.col("slice") == 0)).alias("none"),
     )
-    return (
+    plan = (
         sources.alias("s")
         .join(ends.alias("p"), same, "left")
         .select("s.source", "source_size", "target", "epochs", F.when(~F.col("none"), F.col("last")).alias("last"))
     )
+    # stored, its true size is known, so documents need not be gathered by source to meet it
+    return materialize(plan, "mix-plan")
 
 
 def with_repeats(docs: DataFrame, plan: DataFrame, seed: int = 7) -> DataFrame:
