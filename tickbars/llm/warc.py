@@ -29,6 +29,7 @@ INDEX = (
 FILE_BYTES = 1 << 30  # a new archive starts beyond this size
 READ_BYTES = 8 << 20  # most bytes fetched with one read, unless one record is larger
 GAP_BYTES = 64 << 10  # unwanted bytes worth reading to save a request
+TASK_BYTES = 32 << 20  # archived bytes that one task reads
 ROWS = 256
 PAGE = "urn:page:"
 
@@ -193,7 +194,9 @@ def read_records(index: DataFrame, folder: str, payload: bool = True) -> DataFra
         if source is not None:
             source.close()
 
-    wanted = index.select("file", "offset", "length").repartitionByRange("file", "offset")
+    # index rows are small, but what they point to is not: the bytes to read set the number of tasks
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    wanted = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset")
     return wanted.sortWithinPartitions("file", "offset").mapInArrow(read, schema)
 
 
