@@ -9,11 +9,12 @@ projection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.lines import (
     check_dialect,
+    fields_ok,
     line_shape_ok,
     parsed_price,
     parsed_time,
@@ -41,14 +42,32 @@ def _accepted(lines: DataFrame, dialect: str, value: str):
     return fields, price, second, ok
 
 
+def line_outcome(lines: DataFrame, dialect: str = "fraction", value: str = "value") -> Column:
+    """``good`` for a line that parses, ``skipped`` for one with the wrong number of
+    fields, ``bad`` for any other."""
+    fields, _, _, ok = _accepted(lines, dialect, value)
+    return F.when(ok, "good").when(fields_ok(fields, dialect), "bad").otherwise("skipped")
+
+
 def parse_ticks(
-    lines: DataFrame, dialect: str = "fraction", value: str = "value", keep: tuple = ("recv_time",)
+    lines: DataFrame,
+    dialect: str = "fraction",
+    value: str = "value",
+    keep: tuple = ("recv_time",),
+    bad_lines: str = "drop",
 ) -> DataFrame:
-    """Typed ticks from the lines that parse; bad lines give nothing.
+    """Typed ticks from the lines that parse.
 
-    Returns the ``keep`` columns followed by ``symbol``, ``tx_time`` and
-    ``price``.  The symbol is kept exactly as written."""
+    Bad lines give nothing.  With ``bad_lines="fail"`` only lines with the wrong number of
+    fields do; any other bad line is an error that names the line.  Returns the ``keep``
+    columns followed by ``symbol``, ``tx_time`` and ``price``.  The symbol is kept exactly
+    as written."""
+    if bad_lines not in ("drop", "fail"):
+        raise ValueError(f"bad_lines must be 'drop' or 'fail', not {bad_lines!r}")
     fields, price, second, ok = _accepted(lines, dialect, value)
+    if bad_lines == "fail":
+        error = F.raise_error(F.concat(F.lit("bad feed line: "), F.col(value))).cast("boolean")
+        ok = F.when(ok, True).when(fields_ok(fields, dialect), error).otherwise(False)
     return lines.where(ok).select(
         *keep,
         F.get(fields, 0).alias("symbol"),

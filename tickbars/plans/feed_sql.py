@@ -79,6 +79,23 @@ STORED_BARS_SQL = """
     QUALIFY row_number() OVER (PARTITION BY symbol, batch_time ORDER BY written_at DESC) = 1
 """
 
+BARS_IN_ORC_AND_JSON_SQL = f"""
+    SELECT format, b.* FROM ({STORED_BARS_SQL}) b, (VALUES ('orc'), ('json')) f(format)
+"""
+
+STRICT_LOAD_REPORT_SQL = f"""
+    WITH judged AS (
+        SELECT timezone('UTC', time_bucket(INTERVAL 30 SECONDS, recv_time)) AS batch_start, recv_time, value,
+               CASE WHEN reason IS NULL THEN 'good' WHEN reason = 'fields' THEN 'skipped' ELSE 'bad' END AS outcome
+        FROM ({_checked("fraction")}) k
+    )
+    SELECT batch_start, CASE WHEN count(*) FILTER (outcome = 'bad') > 0 THEN 'failed' ELSE 'loaded' END AS status,
+           count(*) FILTER (outcome = 'skipped') AS skipped, count(*) FILTER (outcome = 'bad') AS bad,
+           count(*) FILTER (outcome = 'good') AS good,
+           first(value ORDER BY recv_time, value) FILTER (outcome = 'bad') AS first_bad
+    FROM judged GROUP BY 1
+"""
+
 SNAPSHOT_LATEST_SQL = """
     SELECT symbol, timezone('UTC', batch_time) AS batch_time, open, high, low, close,
            timezone('UTC', open_time) AS open_time, timezone('UTC', close_time) AS close_time

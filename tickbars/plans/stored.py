@@ -10,6 +10,7 @@ snapshot versions; the greatest is current.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickbars import schemas
 from tickbars.operators.merge import latest_close_time, merge_bars, retain_recent
@@ -20,12 +21,14 @@ from tickbars.sources.csv import export_csv, read_csv
 from tickbars.sources.snapshot import latest_of_table
 from tickbars.sources.tables import (
     read_bars,
+    read_bars_as,
     read_stored_bars,
     read_table,
     table_path,
     touched_dates,
     upsert,
     with_partition,
+    write_bars,
     write_table,
 )
 
@@ -96,6 +99,28 @@ def upserted_bar_table(spark: SparkSession, root: str) -> DataFrame:
     return read_bars(spark, table, mergeable=True)
 
 
+def bars_through_formats(bars: DataFrame, root: str, formats: dict[str, dict]) -> DataFrame:
+    """Write ``bars`` under ``root`` once in every format named, and read all of them back.
+
+    ``formats`` maps a format to its options.  A folder that already holds bars is an error."""
+    found = None
+    for fmt, options in formats.items():
+        path = f"{root.rstrip('/')}/{fmt}"
+        write_bars(bars, path, fmt=fmt, **options)
+        back = read_bars_as(bars.sparkSession, path, schemas.MERGEABLE_BARS, fmt, **options)
+        back = back.select(F.lit(fmt).alias("format"), "*")
+        found = back if found is None else found.unionByName(back)
+    return found
+
+
+def bars_in_orc_and_json(spark: SparkSession, root: str) -> DataFrame:
+    """The current minute bars handed over as ORC and as JSON lines, read back from both."""
+    micros = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}  # JSON keeps milliseconds by default
+    return bars_through_formats(
+        stored_bars(spark, root), scratch_path(spark, "bars-in-formats"), {"orc": {}, "json": micros}
+    )
+
+
 def exported_bars(spark: SparkSession, root: str) -> DataFrame:
     """The current minute bars exported to CSV and read back."""
     path = scratch_path(spark, "bars-csv")

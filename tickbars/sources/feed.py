@@ -49,6 +49,19 @@ def land_slices(
     return len(slices)
 
 
+def land_history(
+    lines: DataFrame, path: str, time_col: str, ties: list[str], lines_per_file: int = 1_000_000
+) -> None:
+    """Land a history of lines as one text delivery, in one job and in files of bounded size.
+
+    Lines of the same millisecond go through one task in the order of ``time_col`` and
+    ``ties``.  They stand in one file, or in files finished one after another, so a stream
+    that orders ties by file time and line position sees them in that order."""
+    ordered = lines.repartitionByRange(F.unix_millis(time_col)).sortWithinPartitions(time_col, *ties)
+    files = ordered.select("value").write.option("maxRecordsPerFile", lines_per_file)
+    files.mode("errorifexists").text(f"{path.rstrip('/')}/history")
+
+
 def read_line_stream(
     spark: SparkSession,
     path: str,

@@ -79,18 +79,30 @@ def write_table(
     time_col: str,
     mode: str = "errorifexists",
     keys: Sequence[str] | None = None,
+    fmt: str = "parquet",
+    **options,
 ) -> None:
     """Write ``df`` partitioned by ``dt``, laid out by ``keys`` (default
     ``symbol`` and ``time_col``).  The default mode fails on an existing
-    table rather than mixing two runs' rows."""
+    table rather than mixing two runs' rows.  Another file format can be
+    named with ``fmt`` and its ``options``."""
     out = df if DT in df.columns else with_partition(df, time_col)
     out = laid_out(out, keys if keys is not None else ["symbol", time_col])
-    out.write.mode(mode).partitionBy(DT).parquet(path)
+    out.write.mode(mode).partitionBy(DT).format(fmt).options(**options).save(path)
 
 
-def write_bars(bars: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a bar table partitioned by the date of ``batch_time``."""
-    write_table(bars, path, "batch_time", mode)
+def write_bars(bars: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet", **options) -> None:
+    """Write a bar table partitioned by the date of ``batch_time``, in Parquet or the format named."""
+    write_table(bars, path, "batch_time", mode, fmt=fmt, **options)
+
+
+def read_bars_as(spark: SparkSession, path: str, schema: StructType, fmt: str, **options) -> DataFrame:
+    """Read bars that :func:`write_bars` wrote in the format ``fmt``, with their declared types.
+
+    ORC files hold times as the writing JVM's clock shows them, so JVMs that share ORC bars
+    must run in one time zone."""
+    rows = spark.read.format(fmt).schema(partitioned_schema(schema)).options(**options).load(path)
+    return rows.select(*schema.fieldNames())
 
 
 def read_bars(spark: SparkSession, path: str, mergeable: bool = False) -> DataFrame:
@@ -196,6 +208,11 @@ def touched_dates(rows: DataFrame) -> list:
     return [r[0] for r in rows.select(DT).distinct().collect()]
 
 
+def replace_dates(rows: DataFrame, path: str, time_col: str, keys: Sequence[str]) -> None:
+    """Write ``rows`` over the date partitions they fall in; other dates stay as they are."""
+    _swap_in(laid_out(with_partition(rows, time_col), keys), path)
+
+
 def _swap_in(rows: DataFrame, path: str) -> None:
     """Replace the date partitions ``rows`` covers, leave the others."""
     (

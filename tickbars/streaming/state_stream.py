@@ -26,6 +26,7 @@ recorded in the checkpoint, so a restart keeps it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,10 +89,15 @@ def stream_bars(
     trigger: dict | None = None,
     name: str | None = None,
     state_partitions: int | None = None,
+    after_write: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Start the keyed-state bar stream; emitted bars are appended to
     ``bar_table``.
 
+    ``after_write`` is called with the batch id once a micro-batch's bars are in the table,
+    for instance to tell readers.  The batch counts as finished only when it returns: if it
+    raises, the query stops and a restart runs the batch again.
+
     ``state_partitions`` sets how many partitions the state is split into
     when the query first starts (later starts keep the number recorded in
     the checkpoint); by default the session's shuffle partitions are used."""
@@ -102,6 +108,8 @@ def stream_bars(
     def run(changed: DataFrame, batch_id: int) -> None:
         write = write_name(query_id(changed.sparkSession, checkpoint), batch_id)
         append_bars(changed, bar_table, schemas.MERGEABLE_BARS, write)
+        if after_write:
+            after_write(batch_id)
 
     writer = (
         state_bars(lines, grain, lateness, dialect)
