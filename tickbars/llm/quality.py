@@ -228,7 +228,8 @@ def learn_line_model(
             found.append(line_features(lines).ravel() if lines else [])
         return pa.array(found, pa.list_(pa.float64()))
 
-    rows = sample.select("doc_id", "quality", features("text").alias("x")).filter(F.size("x") > 0).collect()
+    drawn_rows = sample.select("doc_id", "quality", features("text").alias("x")).collect()
+    rows = [r for r in drawn_rows if r.x]  # a filter in Spark would move below the join and read every text
     if len({r.quality for r in rows}) < 2:
         return None
     rows.sort(key=lambda r: (r.doc_id, r.quality, r.x))  # the sums then run in one order
