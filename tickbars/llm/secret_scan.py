@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickbars.session import scratch_path
 from tickbars.sources.fs import exists
 
-RULES_VERSION = "1"
+RULES_VERSION = "2"
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,20 @@ class Rule:
     least: int = 1
 
 
+#: A PEM key from its first line through its last.  Where the last line is missing: through the
+#: headers and base64 that follow, be they on lines, on one line or in quoted strings.  Loops are
+#: possessive, so a long text needs no deep stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:"
+    r"""(?:[\s"'+/>#*|,]|\\[nrt])*+"""
+    r"(?:(?:Proc-Type|DEK-Info):\x20*[A-Za-z0-9,-]++|[A-Za-z0-9+/=]{40,}+|(?<=[A-Za-z0-9+/=]{40}\x20)[A-Za-z0-9+/=]++)"
+    # a shorter run counts if it is all of its line
+    r"""|["'+\x20\t]*+(?:\r?\n|(?:\\r)?\\n)["'+/>#*|\x20\t]*+[A-Za-z0-9+/=]++(?=["\\]|[\x20\t]*+(?:[\r\n]|\z))"""
+    r")*+)"
+)
+
 #: In the order in which findings with the same start are listed.
 RULES = (
     Rule(
@@ -41,7 +55,7 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]+", r"AKIA", least=18),
     Rule("hex", r"[0-9a-f]{16,}", r"[0-9a-f]{16}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"-----BEGIN"),
+    Rule("private_key", PRIVATE_KEY, r"-----BEGIN"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", r"eyJ"),
 )
 SPANS = "array<struct<start:int,place:int,kind:string,end:int>>"
