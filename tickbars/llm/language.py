@@ -50,17 +50,21 @@ class LanguageModel:
 
 
 def learn_languages(docs: DataFrame, max_documents: int = 20_000, smoothing: float = 0.1) -> LanguageModel:
-    """Fit on ``text`` and ``lang`` of a bounded sample: at most ``max_documents`` rows (give or take the evenness of a hash).
+    """Fit on ``text`` and ``lang`` of a bounded sample: at most ``max_documents`` rows of each language (give or take the evenness of a hash).
 
-    Rows without text or language are left out.  The driver receives one count per language and
-    bucket, so its memory follows the number of languages, not of documents.
+    A language with no more rows than that is learnt from all of them, however large the table
+    is.  Priors follow the whole table.  Rows without text or language are left out.  The driver
+    receives one count per language and bucket, so its memory follows the number of languages,
+    not of documents.
     """
     known = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "lang", "text")
-    total = known.select("lang").count()
-    if total > max_documents:
-        # the hash spreads rows evenly over 2^20 values
-        bound = int((1 << 20) * max_documents / total)
-        known = known.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < bound)
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n")).collect()
+    drawn = {r["lang"]: max_documents / r["n"] for r in sizes if r["n"] > max_documents}
+    if drawn:
+        # the hash spreads rows evenly over 2^40 values
+        bounds = F.create_map(*[F.lit(x) for lang, share in drawn.items() for x in (lang, int((1 << 40) * share))])
+        bound = F.coalesce(F.try_element_at(bounds, F.col("lang")), F.lit(1 << 40))
+        known = known.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < bound)
 
     def count(batches):
         sums: dict[str, np.ndarray] = {}
@@ -84,8 +88,9 @@ def learn_languages(docs: DataFrame, max_documents: int = 20_000, smoothing: flo
     table = np.full((BUCKETS, len(names)), smoothing)
     table[counts["bucket"].to_numpy(), where] += counts["n"].to_numpy()
     sums = table.sum(axis=0)
+    whole = sums / [drawn.get(lang, 1.0) for lang in names.tolist()]
     return LanguageModel(
-        names.tolist(), np.log(table / sums).astype(np.float32), np.log(sums / sums.sum()) if len(names) else sums
+        names.tolist(), np.log(table / sums).astype(np.float32), np.log(whole / whole.sum()) if len(names) else sums
     )
 
 
