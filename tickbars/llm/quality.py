@@ -8,13 +8,13 @@ and on repeated words come first and can only reject.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickbars.llm.line_model import CONTENT, LineModel, fit_line_model, mixed_texts
+
 SPACE = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
 UPPER = bytes(range(65, 91))
@@ -22,7 +22,6 @@ LOWER = bytes(range(97, 123))
 DIGITS = b"0123456789"
 MARKS = b"!?{}[]=_~^\\/"
 N_FEATURES = 9
-CONTENT = 1
 
 REPORT = (
     "struct<n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,n_repeat_words:bigint,"
@@ -30,30 +29,6 @@ REPORT = (
 )
 
 
-@dataclass(frozen=True)
-class LineModel:
-    """Scores of the two labels: per feature, for following each other, and for starting."""
-
-    emit: np.ndarray  # N_FEATURES x 2
-    move: np.ndarray  # 2 x 2, from x to
-    start: np.ndarray  # 2
-
-    def decode(self, features: np.ndarray) -> np.ndarray:
-        """The most probable label of each line (Viterbi)."""
-        scores = (features @ self.emit).tolist()
-        (m00, m01), (m10, m11) = self.move.tolist()
-        a, b = scores[0][0] + float(self.start[0]), scores[0][1] + float(self.start[1])
-        back = []
-        for s0, s1 in scores[1:]:
-            from1 = (b + m10 > a + m00, b + m11 > a + m01)
-            back.append(from1)
-            a, b = max(a + m00, b + m10) + s0, max(a + m01, b + m11) + s1
-        labels = [int(b > a)]
-        for from1 in reversed(back):
-            labels.append(int(from1[labels[-1]]))
-        return np.array(labels[::-1])
-
-
 def _count(data: bytes, kinds: bytes) -> int:
     return len(data) - len(data.translate(None, kinds))
 
@@ -110,7 +85,7 @@ def repeated_words(words: list[bytes]) -> int:
 def _report(text: str | None, model: LineModel | None, min_words: int, min_share: float) -> dict:
     data = (text or "").encode("utf-8", "surrogatepass")
     words = data.split()
-    lines = [x for x in data.split(b"\n") if x.strip()]
+    lines = nonblank_lines(text)
     n, repeats = len(words), repeated_words(words)
     failed = n < min_words or 100 * repeats > 50 * n
     share = 1.0 if lines else 0.0
@@ -150,65 +125,15 @@ def quality_report(
     return report(F.col(text) if isinstance(text, str) else text)
 
 
-def _forward_backward(scores, valid, move, start):
-    """Posteriors of labels and of neighbouring label pairs for padded sequences."""
-    n, length, _ = scores.shape
-    alpha, beta = np.zeros_like(scores), np.zeros_like(scores)
-    alpha[:, 0] = start + scores[:, 0]
-    for i in range(1, length):
-        step = np.logaddexp(alpha[:, i - 1, :1] + move[0], alpha[:, i - 1, 1:] + move[1]) + scores[:, i]
-        alpha[:, i] = np.where(valid[:, i, None], step, alpha[:, i - 1])
-    for i in range(length - 2, -1, -1):
-        ahead = scores[:, i + 1] + beta[:, i + 1]
-        step = np.logaddexp(move[:, 0] + ahead[:, :1], move[:, 1] + ahead[:, 1:])
-        beta[:, i] = np.where(valid[:, i + 1, None], step, 0.0)
-    total = np.logaddexp(alpha[:, -1, 0], alpha[:, -1, 1])[:, None, None]
-    single = np.exp(alpha + beta - total) * valid[..., None]
-    pair = np.exp(
-        alpha[:, :-1, :, None] + move + (scores[:, 1:] + beta[:, 1:])[:, :, None, :] - total[..., None]
-    ) * valid[:, 1:, None, None]
-    return single, pair
-
-
-def fit_line_model(
-    sequences: list[np.ndarray], labels: list[int], rounds: int = 300, rate: float = 0.1, decay: float = 1e-3
-) -> LineModel:
-    """Maximum-likelihood weights by gradient steps (Adam); each sequence has one label for all its lines."""
-    n, length = len(sequences), max(map(len, sequences))
-    x, valid = np.zeros((n, length, N_FEATURES)), np.zeros((n, length), bool)
-    for i, s in enumerate(sequences):
-        x[i, : len(s)], valid[i, : len(s)] = s, True
-    gold = np.eye(2)[np.array(labels)]
-    single_gold = gold[:, None, :] * valid[..., None]
-    pair_gold = np.einsum("na,nb->ab", gold * valid[:, 1:].sum(1)[:, None], gold)
-    weights = np.zeros(2 * N_FEATURES + 6)
-    first, second = np.zeros_like(weights), np.zeros_like(weights)
-    for step in range(1, rounds + 1):
-        emit, move, start = np.split(weights, [2 * N_FEATURES, 2 * N_FEATURES + 4])
-        emit, move = emit.reshape(N_FEATURES, 2), move.reshape(2, 2)
-        single, pair = _forward_backward(x @ emit, valid, move, start)
-        off = single_gold - single
-        slope = np.concatenate(
-            [
-                np.tensordot(x, off, ((0, 1), (0, 1))).ravel(),
-                (pair_gold - pair.sum((0, 1))).ravel(),
-                off[:, 0].sum(0),
-            ]
-        ) / valid.sum() - decay * weights
-        first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
-        weights = weights + rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    emit, move, start = np.split(weights, [2 * N_FEATURES, 2 * N_FEATURES + 4])
-    return LineModel(emit.reshape(N_FEATURES, 2), move.reshape(2, 2), start)
-
-
-def learn_line_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 600, max_lines: int = 32
-) -> LineModel | None:
-    """A line model from texts labelled good (``quality`` 1) or poor (0).
+def nonblank_lines(text: str | None) -> list[bytes]:
+    """The lines of a text that hold a word, in UTF-8."""
+    return [x for x in (text or "").encode("utf-8", "surrogatepass").split(b"\n") if x.strip()]
+
 
-    The sample is bounded: at most ``max_documents`` labelled texts of each kind, drawn by
-    a hash of ``doc_id``, and the first ``max_lines`` lines of each.  All lines of a text
-    take its label.  Returns None when one of the kinds has no text with a line.
+def labelled_lines(docs: DataFrame, labels: DataFrame, max_documents: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features of all lines of poor (``quality`` 0) and of good (1) texts, in order.
+
+    At most ``max_documents`` labelled texts of each kind are read, drawn by a hash of ``doc_id``.
     """
     drawn = [
         labels.filter((F.col("quality") == kind) & F.col("doc_id").isNotNull())
@@ -219,21 +144,29 @@ def learn_line_model(
     ]
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:
-        found = []
-        for t in texts:
-            data = (t.as_py() or "").encode("utf-8", "surrogatepass")
-            lines = [x for x in data.split(b"\n") if x.strip()][:max_lines]
-            found.append(line_features(lines).ravel() if lines else [])
-        return pa.array(found, pa.list_(pa.float64()))
-
-    drawn_rows = sample.select("doc_id", "quality", features("text").alias("x")).collect()
-    rows = [r for r in drawn_rows if r.x]  # a filter in Spark would move below the join and read every text
-    if len({r.quality for r in rows}) < 2:
+        found = (nonblank_lines(t.as_py()) for t in texts)
+        return pa.array([line_features(x).astype("<f4").tobytes() if x else b"" for x in found], pa.binary())
+
+    rows = sample.select("doc_id", "quality", features("text").alias("x")).collect()
+    rows.sort(key=lambda r: (r.doc_id, r.x))  # the sums then run in one order
+    kinds = (b"".join(r.x for r in rows if r.quality == kind) for kind in (0, 1))
+    return tuple(np.frombuffer(x, "<f4").reshape(-1, N_FEATURES).astype(float) for x in kinds)
+
+
+def learn_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 600) -> LineModel | None:
+    """A line model from texts labelled good (``quality`` 1) or poor (0).
+
+    The sample is bounded: at most ``max_documents`` labelled texts of each kind, with all
+    their lines.  A line takes the label of its text, and the model is trained on texts in
+    which runs of both kinds take turns, so it also finds boilerplate within good texts.
+    Returns None when one of the kinds has no text with a line.
+    """
+    poor, good = labelled_lines(docs, labels, max_documents)
+    if not len(poor) or not len(good):
         return None
-    rows.sort(key=lambda r: (r.doc_id, r.quality, r.x))  # the sums then run in one order
-    return fit_line_model([np.reshape(r.x, (-1, N_FEATURES)) for r in rows], [int(r.quality) for r in rows])
+    return fit_line_model(*mixed_texts(good, poor))
 
 
 def keep_good(docs: DataFrame, model: LineModel | None, **limits) -> DataFrame:

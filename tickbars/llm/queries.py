@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm import chat, fingerprints, language, mixing, near_duplicates, packing, quality, secret_scan, warc
+from tickbars.llm import chat, fingerprints, language, mixing, near_duplicates, packing, quality, quality_score
+from tickbars.llm import secret_scan, warc
 from tickbars.llm import token_counts as tokens
 
 
@@ -82,3 +83,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def dialogue_views(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as each of its participants would train on it."""
     return chat.rotate_perspectives(_table(spark, folder, "conversations"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learnt from three quarters of them; the rest is held out."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    labels = _table(spark, folder, "labels").filter(~held_out)
+    scored = quality_score.score_documents(docs, quality_score.learn_quality(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
