@@ -93,15 +93,21 @@ def test_quality_of_held_out_documents(spark, data_dir):
     assert right[1] > 0.98 and right[0] > 0.95
 
 
-def test_quality_of_odd_texts(spark, model):
+def test_quality_of_odd_texts(spark):
     rows = [(1, PROSE, 5), (2, None, 5), (3, "", None), (4, " \n\t", 5), (5, MENU, 5), (1, PROSE, 5)]
     rows.append((6, f"{MENU}\n" * 20_000, 5))
+    rng = np.random.default_rng(9)
+    for i in range(100, 200):  # texts to learn from: even ids good, odd ids poor
+        words = rng.permutation((MENU if i % 2 else PROSE).split())
+        cuts = sorted(rng.integers(3, len(words), size=2))
+        rows.append((i, "\n".join(" ".join(w) for w in np.split(words, cuts) if len(w)), i))
     docs = spark.createDataFrame(rows, "doc_id long, text string, score int")
-    labels = spark.createDataFrame([(1, 1), (5, 0), (None, 1), (3, 0), (2, None)], "doc_id long, quality int")
-    learnt = learn_quality(docs, labels)
-    found = {(r["doc_id"], r["predicted"]) for r in score_documents(docs, learnt).collect()}
+    marks = [(i, 1 - i % 2) for i in range(100, 200)] + [(None, 1), (3, 0), (2, None)]
+    labels = spark.createDataFrame(marks, "doc_id long, quality int")
+    odd = docs.filter("doc_id < 100")
+    found = {(r["doc_id"], r["predicted"]) for r in score_documents(odd, learn_quality(docs, labels)).collect()}
     assert found == {(1, 1), (2, 0), (3, 0), (4, 0), (5, 0), (6, 0)}
-    assert score_documents(docs, learnt).count() == 7
+    assert score_documents(odd, None).count() == 7
     assert learn_quality(docs, labels.limit(0)) is None
-    assert [r[0] for r in docs.select(quality_score("text", None)).collect()] == [1, 0, 0, 0, 1, 1, 1]
+    assert [r[0] for r in odd.select(quality_score("text", None)).collect()] == [1, 0, 0, 0, 1, 1, 1]
     assert with_neighbours(np.array([[1.0], [2.0]])).tolist() == [[1, 0, 2], [2, 1, 0]]
