@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from tickbars.llm.common import materialize
 
-RUN = re.compile("[a-zÀ-ÿ]+")
+RUN, GAP = re.compile("[a-zÀ-ÿ]+"), re.compile("[^a-zÀ-ÿ]")
+PIECE = 1 << 20  # characters of a long text whose runs are listed at once
+HELD = 200_000  # different words that a task counts before it hands them on
 SHORTEST, LONGEST = 3, 5  # characters of a gram; LONGEST must stay below the shortest word
 DICTIONARY = 200_000  # frequent grams at most, a few MB on every worker
 FREQUENT = 32  # words from which on a gram counts as frequent
@@ -35,6 +37,16 @@ def plain_letters(text: str) -> str:
     return text.encode("latin-1", "replace").lower().decode("latin-1")
 
 
+def letter_runs(plain: str, runs: re.Pattern = RUN) -> Iterator[list[str]]:
+    """All that ``runs`` finds in ``plain``, in lists of bounded size; no run of letters is cut."""
+    start = 0
+    while start < len(plain):
+        gap = GAP.search(plain, start + PIECE)
+        end = gap.start() if gap else len(plain)
+        yield runs.findall(plain, start, end)
+        start = end
+
+
 def count_words(docs: DataFrame, shortest: int = 6, fewest: int = 5) -> DataFrame:
     """``word`` and its number ``n`` of occurrences in all texts of ``docs``.
 
@@ -43,14 +55,21 @@ def count_words(docs: DataFrame, shortest: int = 6, fewest: int = 5) -> DataFram
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        long_enough = re.compile(f"[a-zÀ-ÿ]{{{shortest},}}")
+        found: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            columns = [pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())]
+            found.clear()
+            return pa.RecordBatch.from_arrays(columns, ["word", "n"])
+
         for batch in batches:
-            found: Counter[str] = Counter()
             for text in batch["text"]:
-                found.update(RUN.findall(plain_letters(text.as_py())))
-            kept = [(w, n) for w, n in found.items() if len(w) >= shortest]
-            yield pa.RecordBatch.from_pydict(
-                {"word": pa.array([w for w, _ in kept], pa.string()), "n": pa.array([n for _, n in kept], pa.int64())}
-            )
+                for runs in letter_runs(plain_letters(text.as_py()), long_enough):
+                    found.update(runs)
+                    if len(found) > HELD:
+                        yield counted()
+        yield counted()
 
     counts = docs.select("text").filter("text IS NOT NULL").mapInArrow(count, "word string, n bigint")
     return counts.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= fewest)
