@@ -6,31 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars import schemas
-from tickbars.operators.bars import finite_ticks, ohlc, rollup_plain_bars
+from tickbars.operators.bars import ohlc, rollup_plain_bars
 from tickbars.operators.keys import latest_by_key
 from tickbars.plans.bars import ticks
 from tickbars.plans.tables import BAR_TABLES, read_bar_tables, write_bar_tables
 from tickbars.session import scratch_path
-from tickbars.sources.tables import (
-    DT,
-    read_current_bars,
-    read_table,
-    replace_dates,
-    table_path,
-    touched_dates,
-    with_partition,
-)
+from tickbars.sources.live import DT, bar_table
+from tickbars.sources.tables import read_table, table_path, touched_dates, with_partition
 
 
 def refresh_bar_tables(history: DataFrame, archive: DataFrame, paths: dict[str, str]) -> None:
-    """Rewrite the dates of the bar tables at ``paths`` on which ``archive`` has counted ticks.
+    """Rewrite the dates of the bar tables at ``paths`` on which ``archive`` has ticks.
 
     Those dates are built again from all their ticks, so repeating a refresh changes nothing
     and a stopped one is finished by running it again.  Of a tick archived more than once the
-    last write counts; at equal times archived ticks follow the history's."""
+    last write counts, also if it withdraws the price; at equal times archived ticks follow
+    the history's."""
     spark = history.sparkSession
-    latest = latest_by_key(archive, schemas.TICK_KEY, "write_id")
-    new = with_partition(finite_ticks(latest), "tx_time").persist()
+    tables = {grain: bar_table(path, schema=schemas.BARS) for grain, path in paths.items()}
+    new = with_partition(latest_by_key(archive, schemas.TICK_KEY, "write_id"), "tx_time").persist()
     try:
         dates = touched_dates(new)  # one value a day
         if not dates:
@@ -43,14 +37,13 @@ def refresh_bar_tables(history: DataFrame, archive: DataFrame, paths: dict[str,
         both = old.select(*columns, F.lit(0).alias("late"), "seq").union(
             new.select(*columns, F.lit(1), F.lit(0).cast("long"))
         )
-        bars = ohlc(both, "minute", order=("tx_time", "late", "seq"))
-        replace_dates(bars, paths["minute"], "batch_time", schemas.BAR_KEY)
+        tables["minute"].replace(ohlc(both, "minute", order=("tx_time", "late", "seq")), dates)
     finally:
         new.unpersist()
     previous = "minute"
     for grain, _ in BAR_TABLES[1:]:
-        finer = read_current_bars(spark, paths[previous], schemas.BARS, dates).drop(DT)
-        replace_dates(rollup_plain_bars(finer, grain), paths[grain], "batch_time", schemas.BAR_KEY)
+        finer = tables[previous].read(spark, dates).drop(DT)
+        tables[grain].replace(rollup_plain_bars(finer, grain), dates)
         previous = grain
 
 

@@ -4,7 +4,7 @@ Tables are folders of Parquet partitioned by ``dt``, the UTC date of the
 row's time (``tx_time`` for ticks, ``batch_time`` for bars).  A keyed store
 replaces a row when its key is written again; on plain Parquet that rule is
 kept by :func:`upsert`, which rewrites only the date partitions a write
-touches.
+touches.  Tables that streams write to are live tables (:mod:`tickbars.sources.live`).
 """
 
 from __future__ import annotations
@@ -14,16 +14,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tickbars import schemas
 from tickbars.operators.keys import current_rows, latest_by_key
 from tickbars.sources import fs
-
-DT = "dt"
-CHANGES = "_changes"  # appended bars live below the table, hidden from plain reads
-WRITTEN = StructField("written_at", TimestampType(), True)
-FILES_PER_WRITE = 8  # most files that one append adds to a date
+from tickbars.sources.live import DT, LiveTable, bar_table, restored_times, stored_schema, stored_times
 
 
 def table_path(root: str, name: str) -> str:
@@ -85,9 +81,9 @@ def write_table(
     """Write ``df`` partitioned by ``dt``, laid out by ``keys`` (default
     ``symbol`` and ``time_col``).  The default mode fails on an existing
     table rather than mixing two runs' rows.  Another file format can be
-    named with ``fmt`` and its ``options``."""
+    named with ``fmt`` and its ``options``; all but Parquet hold times as microseconds since 1970."""
     out = df if DT in df.columns else with_partition(df, time_col)
-    out = laid_out(out, keys if keys is not None else ["symbol", time_col])
+    out = stored_times(laid_out(out, keys if keys is not None else ["symbol", time_col]), fmt)
     out.write.mode(mode).partitionBy(DT).format(fmt).options(**options).save(path)
 
 
@@ -97,67 +93,20 @@ def write_bars(bars: DataFrame, path: str, mode: str = "errorifexists", fmt: str
 
 
 def read_bars_as(spark: SparkSession, path: str, schema: StructType, fmt: str, **options) -> DataFrame:
-    """Read bars that :func:`write_bars` wrote in the format ``fmt``, with their declared types.
-
-    ORC files hold times as the writing JVM's clock shows them, so JVMs that share ORC bars
-    must run in one time zone."""
-    rows = spark.read.format(fmt).schema(partitioned_schema(schema)).options(**options).load(path)
-    return rows.select(*schema.fieldNames())
+    """Read bars that :func:`write_bars` wrote in the format ``fmt``, with their declared types."""
+    rows = spark.read.format(fmt).schema(partitioned_schema(stored_schema(schema, fmt))).options(**options).load(path)
+    return restored_times(rows, schema, fmt).select(*schema.fieldNames())
 
 
 def read_bars(spark: SparkSession, path: str, mergeable: bool = False) -> DataFrame:
-    """Read a bar table written by :func:`write_bars` with its declared schema,
-    without the partition column.  Changes that streams have appended count."""
-    return read_current_bars(spark, path, schemas.MERGEABLE_BARS if mergeable else schemas.BARS).drop(DT)
-
-
-def read_current_bars(
-    spark: SparkSession, path: str, schema: StructType, dates: list | None = None, missing_ok: bool = False
-) -> DataFrame:
-    """The bar table at ``path`` with ``dt``: per key the bar appended last, else the one
-    in the table itself.  ``dates`` limits what is read to those partitions."""
-    full = partitioned_schema(schema)
-    changes = f"{path.rstrip('/')}/{CHANGES}"
-    appended = fs.has_data(spark, changes)
-    # a stream can start without a table, which then consists of its changes
-    based = any(name.startswith(f"{DT}=") for name in fs.child_names(spark, path))
-    if not based and not appended:
-        return read_table(spark, path, full, missing_ok)
-    rows = spark.read.schema(full).parquet(path) if based else spark.createDataFrame([], full)
-    if dates is not None:
-        rows = rows.where(F.col(DT).isin(dates))
-    if not appended:
-        return rows
-    new = spark.read.schema(StructType([*full.fields, WRITTEN])).parquet(changes).drop("write")
-    if dates is not None:
-        new = new.where(F.col(DT).isin(dates))
-    first = F.lit("0001-01-01").cast("timestamp").alias(WRITTEN.name)
-    log = rows.select("*", first).unionByName(new)
-    return latest_by_key(log, schemas.BAR_KEY, WRITTEN.name).select(*full.fieldNames())
-
-
-def append_bars(changed: DataFrame, path: str, schema: StructType, write: str) -> None:
-    """Append changed bars beside the table at ``path``; readers take them over older ones.
-
-    ``write`` names this write: repeating it replaces what it wrote before.  Only the given
-    bars are written, whatever the table holds; :func:`compact_bars` folds them in."""
-    rows = with_partition(changed, "batch_time").select(*schema.fieldNames(), DT)
-    (
-        rows.select("*", F.current_timestamp().alias(WRITTEN.name), F.lit(write).alias("write"))
-        .coalesce(FILES_PER_WRITE)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DT, "write")
-        .parquet(f"{path.rstrip('/')}/{CHANGES}")
-    )
+    """Read a bar table written by :func:`write_bars` or by a stream, with its declared schema,
+    without the partition column.  What streams have appended counts."""
+    return bar_table(path, schema=schemas.MERGEABLE_BARS if mergeable else schemas.BARS).read(spark).drop(DT)
 
 
 def compact_bars(spark: SparkSession, path: str, target: str, schema: StructType = schemas.MERGEABLE_BARS) -> None:
-    """Write the current bars of ``path`` as a table without changes at ``target``.
-
-    The old table stays as it is, so a stopped compaction loses nothing; readers and streams
-    move to ``target`` once this returns."""
-    write_table(read_current_bars(spark, path, schema), target, "batch_time")
+    """Write the current bars of ``path`` as a new plain table at ``target``; the old one stays as it is."""
+    write_table(bar_table(path, schema=schema).read(spark), target, "batch_time")
 
 
 def upsert(
@@ -178,8 +127,14 @@ def upsert(
     with a dynamic partition overwrite.  A retry with the same ``token``
     finds the finished staging copy and only repeats the swap, so a failed
     upsert can be completed; repeating a finished upsert changes nothing.
+
+    A table that streams write to takes the rows as one more write, which counts from then on.
     """
     spark = new.sparkSession
+    live = LiveTable(path, schema, keys, time_col)
+    if live.in_use(spark):
+        live.append(new, token or uuid.uuid4().hex)
+        return
     full_schema = partitioned_schema(schema)
     incoming = with_partition(new, time_col).select(*full_schema.fieldNames())
     if not fs.exists(spark, path):
@@ -208,11 +163,6 @@ def touched_dates(rows: DataFrame) -> list:
     return [r[0] for r in rows.select(DT).distinct().collect()]
 
 
-def replace_dates(rows: DataFrame, path: str, time_col: str, keys: Sequence[str]) -> None:
-    """Write ``rows`` over the date partitions they fall in; other dates stay as they are."""
-    _swap_in(laid_out(with_partition(rows, time_col), keys), path)
-
-
 def _swap_in(rows: DataFrame, path: str) -> None:
     """Replace the date partitions ``rows`` covers, leave the others."""
     (

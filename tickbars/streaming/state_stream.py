@@ -37,7 +37,7 @@ from tickbars import schemas
 from tickbars.operators.bars import bar_aggregates
 from tickbars.operators.lines import parse_ticks
 from tickbars.session import ensure_utc
-from tickbars.sources.tables import append_bars
+from tickbars.sources.live import bar_table as live_bars
 from tickbars.streaming.archive import archive_ticks
 from tickbars.streaming.identity import query_id, write_name
 from tickbars.streaming.table_stream import STREAM_ORDER
@@ -90,6 +90,7 @@ def stream_bars(
     name: str | None = None,
     state_partitions: int | None = None,
     after_write: Callable[[int], None] | None = None,
+    fold_every: int = 20,
 ) -> StreamingQuery:
     """Start the keyed-state bar stream; emitted bars are appended to
     ``bar_table``.
@@ -100,14 +101,18 @@ def stream_bars(
 
     ``state_partitions`` sets how many partitions the state is split into
     when the query first starts (later starts keep the number recorded in
-    the checkpoint); by default the session's shuffle partitions are used."""
+    the checkpoint); by default the session's shuffle partitions are used.
+
+    After every ``fold_every`` micro-batches what was appended is folded into the table."""
 
     spark = lines.sparkSession
     ensure_utc(spark)
+    bars = live_bars(bar_table)
 
     def run(changed: DataFrame, batch_id: int) -> None:
-        write = write_name(query_id(changed.sparkSession, checkpoint), batch_id)
-        append_bars(changed, bar_table, schemas.MERGEABLE_BARS, write)
+        bars.append(changed, write_name(query_id(changed.sparkSession, checkpoint), batch_id))
+        if batch_id % fold_every == fold_every - 1:
+            bars.fold(changed.sparkSession)
         if after_write:
             after_write(batch_id)
 

@@ -9,7 +9,8 @@ Every micro-batch runs the batch operators on its own rows inside
 3. aggregate the batch's mergeable minute bars;
 4. read only the stored bars of the dates those bars touch and merge
    (``how="left"``, ties by arrival);
-5. append the merged bars to the table, which writes those bars only.
+5. append the merged bars to the table, which writes those bars only, and every so many
+   micro-batches fold what was appended into the table.
 
 Merging a bar with itself changes nothing and every write carries the name of
 its query and micro-batch, so a micro-batch replayed after a restart leaves the
@@ -18,6 +19,8 @@ bar table and the archive as they were, and a new query adds to what others wrot
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +29,8 @@ from tickbars.operators.bars import ohlc
 from tickbars.operators.lines import parse_ticks
 from tickbars.operators.merge import merge_bars
 from tickbars.session import ensure_utc
-from tickbars.sources.tables import append_bars, read_current_bars, touched_dates, with_partition
+from tickbars.sources.live import LiveTable, bar_table as live_bars, tick_archive as live_archive
+from tickbars.sources.tables import touched_dates, with_partition
 from tickbars.streaming.archive import archive_ticks
 from tickbars.streaming.identity import query_id, write_name
 
@@ -39,17 +43,17 @@ def batch_bars(ticks: DataFrame, grain: str = "minute") -> DataFrame:
     return ohlc(ticks, grain, order=STREAM_ORDER, with_times=True)
 
 
-def merge_into_table(new: DataFrame, bar_table: str, write: str) -> None:
+def merge_into_table(new: DataFrame, bars: LiveTable, write: str) -> None:
     """Merge a micro-batch's new bars with the stored ones they touch and append the result."""
     dates = touched_dates(with_partition(new, "batch_time"))
-    stored = read_current_bars(new.sparkSession, bar_table, schemas.MERGEABLE_BARS, dates, missing_ok=True)
-    merged = merge_bars(new, stored.select(*schemas.MERGEABLE_COLUMNS), how="left", on_tie="arrival")
-    append_bars(merged, bar_table, schemas.MERGEABLE_BARS, write)
+    stored = bars.read(new.sparkSession, dates, missing_ok=True)
+    bars.append(merge_bars(new, stored.select(*schemas.MERGEABLE_COLUMNS), how="left", on_tie="arrival"), write)
 
 
 def process_batch(
-    lines: DataFrame, write: str, bar_table: str, tick_archive: str | None, dialect: str
+    lines: DataFrame, write: str, bar_table: LiveTable | str, tick_archive: LiveTable | str | None, dialect: str
 ) -> None:
+    """Archive the ticks of one micro-batch of lines and merge their bars into the bar table."""
     ticks = parse_ticks(lines, dialect, keep=("recv_time", "line_no")).persist()
     new = batch_bars(ticks).persist()
     try:
@@ -57,7 +61,7 @@ def process_batch(
             return
         if tick_archive:
             archive_ticks(ticks, tick_archive, write)
-        merge_into_table(new, bar_table, write)
+        merge_into_table(new, live_bars(bar_table) if isinstance(bar_table, str) else bar_table, write)
     finally:
         new.unpersist()
         ticks.unpersist()
@@ -71,19 +75,32 @@ def stream_to_table(
     dialect: str = "fraction",
     trigger: dict | None = None,
     name: str | None = None,
+    fold_every: int = 20,
+    fmt: str = "parquet",
+    options: dict | None = None,
+    report: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Start the table-backed bar stream over a stream of lines
     (``recv_time``, ``line_no``, ``value``; see
     :func:`tickbars.sources.feed.read_line_stream`).
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``, for example
-    ``{"processingTime": "30 seconds"}`` or ``{"availableNow": True}``."""
+    ``{"processingTime": "30 seconds"}`` or ``{"availableNow": True}``.  After every
+    ``fold_every`` micro-batches the bar table is folded, so that later ones read no more
+    files than earlier ones did.  ``fmt`` and ``options`` name the format of both tables.
+    ``report`` is called with the lines and number of each micro-batch once it is written."""
 
     ensure_utc(lines.sparkSession)
+    bars = live_bars(bar_table, fmt, **(options or {}))
+    archive = live_archive(tick_archive, fmt, **(options or {})) if tick_archive else None
 
     def run(batch: DataFrame, batch_id: int) -> None:
         write = write_name(query_id(batch.sparkSession, checkpoint), batch_id)
-        process_batch(batch, write, bar_table, tick_archive, dialect)
+        process_batch(batch, write, bars, archive, dialect)
+        if report:
+            report(batch, batch_id)
+        if batch_id % fold_every == fold_every - 1:
+            bars.fold(batch.sparkSession)
 
     writer = lines.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if name:
