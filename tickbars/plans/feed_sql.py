@@ -9,6 +9,8 @@ calendar second.
 
 from __future__ import annotations
 
+from tickbars.plans.bars_sql import BULK_LOADED_TICKS_SQL
+
 PRICE_RE = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 TIME_RE = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}"
 
@@ -173,6 +175,15 @@ TICK_ARCHIVE_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY symbol, tx_time ORDER BY recv_time DESC, price DESC) = 1
 """
 
+# The tick history after it took over that archive: the archive's price wins, the rest stays.
+HISTORY_WITH_ARCHIVE_SQL = f"""
+    SELECT coalesce(a.symbol, h.symbol) AS symbol, coalesce(a.tx_time, h.tx_time) AS tx_time,
+           CASE WHEN a.symbol IS NULL THEN h.price ELSE a.price END AS price, volume, matched_by,
+           CAST(coalesce(a.tx_time, h.tx_time) AS DATE) AS dt
+    FROM ({TICK_ARCHIVE_SQL}) a
+    FULL JOIN ({BULK_LOADED_TICKS_SQL}) h ON a.symbol = h.symbol AND a.tx_time = h.tx_time
+"""
+
 
 def _price_text(col: str) -> str:
     return (

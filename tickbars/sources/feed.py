@@ -9,10 +9,14 @@ inside a text file, the line's position.  Parquet landing files carry
 
 from __future__ import annotations
 
+import math
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars import schemas
+from tickbars.sources import fs
 
 
 def write_lines(lines: DataFrame, path: str, value: str = "value") -> None:
@@ -49,6 +53,27 @@ def land_slices(
     return len(slices)
 
 
+def stage_deliveries(lines: DataFrame, path: str, lines_per_file: int = 1_000_000, fewest: int = 1) -> list[str]:
+    """Write a stored feed as Parquet files of about ``lines_per_file`` lines, in one parallel job.
+
+    Lines with the same receive time stand in one file.  Returns the files in order of receive
+    time, ready for :func:`deliver`; there are ``fewest`` of them at least, if the times allow it."""
+    files = max(fewest, math.ceil(lines.count() / lines_per_file))
+    ordered = lines.select("recv_time", "value").repartitionByRange(files, "recv_time")
+    ordered.sortWithinPartitions("recv_time").write.mode("errorifexists").parquet(path)
+    names = fs.file_names(lines.sparkSession, path)
+    return [f"{path.rstrip('/')}/{n}" for n in sorted(names) if n.startswith("part-")]
+
+
+def deliver(spark: SparkSession, files: list[str], landing: str) -> None:
+    """Move staged ``files`` to the landing folder one after another.
+
+    Their modification times rise, and streams read a landing folder in that order."""
+    now = time.time_ns() // 1_000_000
+    for i, file in enumerate(files):
+        fs.move_file(spark, file, f"{landing.rstrip('/')}/deliveries/{file.rsplit('/', 1)[1]}", now + i)
+
+
 def land_history(
     lines: DataFrame, path: str, time_col: str, ties: list[str], lines_per_file: int = 1_000_000
 ) -> None:

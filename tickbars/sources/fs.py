@@ -86,3 +86,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     if fs.exists(hpath) or not fs.rename(draft, hpath):
         fs.delete(draft, False)
         raise FileExistsError(f"{path} was written by another run; try again")
+
+
+def move_file(spark: SparkSession, path: str, target: str, modified_ms: int) -> None:
+    """Move a file that the caller has written to ``target``, where it appears whole and with that time."""
+    fs, hpath = _fs_and_path(spark, path)
+    _, htarget = _fs_and_path(spark, target)
+    fs.mkdirs(htarget.getParent())
+    fs.setTimes(hpath, modified_ms, -1)
+    if fs.exists(htarget) or not fs.rename(hpath, htarget):
+        raise FileExistsError(f"cannot move {path} to {target}")

@@ -19,6 +19,7 @@ bar table and the archive as they were, and a new query adds to what others wrot
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -78,7 +79,7 @@ def stream_to_table(
     fold_every: int = 20,
     fmt: str = "parquet",
     options: dict | None = None,
-    report: Callable[[DataFrame, int], None] | None = None,
+    report: Callable[[DataFrame, int, int], None] | None = None,
 ) -> StreamingQuery:
     """Start the table-backed bar stream over a stream of lines
     (``recv_time``, ``line_no``, ``value``; see
@@ -88,19 +89,21 @@ def stream_to_table(
     ``{"processingTime": "30 seconds"}`` or ``{"availableNow": True}``.  After every
     ``fold_every`` micro-batches the bar table is folded, so that later ones read no more
     files than earlier ones did.  ``fmt`` and ``options`` name the format of both tables.
-    ``report`` is called with the lines and number of each micro-batch once it is written."""
+    ``report`` is called once a micro-batch is written, with its lines, its number and the
+    milliseconds it took (see :mod:`tickbars.streaming.reports`)."""
 
     ensure_utc(lines.sparkSession)
     bars = live_bars(bar_table, fmt, **(options or {}))
     archive = live_archive(tick_archive, fmt, **(options or {})) if tick_archive else None
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
         write = write_name(query_id(batch.sparkSession, checkpoint), batch_id)
         process_batch(batch, write, bars, archive, dialect)
-        if report:
-            report(batch, batch_id)
         if batch_id % fold_every == fold_every - 1:
             bars.fold(batch.sparkSession)
+        if report:
+            report(batch, batch_id, round(1000 * (time.monotonic() - started)))
 
     writer = lines.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if name:
