@@ -67,7 +67,9 @@ def feed_minute_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tick_lines(spark: SparkSession, root: str, dialect: str, name: str) -> DataFrame:
-    lines = format_ticks(order_ticks(ticks(spark, root)), dialect, keep=("seq",))
+    # only what lines are made of is sorted and stored, not the long order references
+    narrow = ticks(spark, root).select("seq", "symbol", "tx_time", "price")
+    lines = format_ticks(order_ticks(narrow), dialect, keep=("seq",))
     write_lines(lines, scratch_path(spark, name))
     return lines
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,9 @@ from tickbars.operators.bars import finite_ticks
 from tickbars.operators.keys import latest_by_key
 from tickbars.plans.bars import session_day_bars, ticks
 from tickbars.session import ensure_utc, scratch_path
-from tickbars.sources.tables import partitioned_schema, read_table, table_path, with_partition, write_table
+from tickbars.sources import fs
+from tickbars.sources.live import tick_archive
+from tickbars.sources.tables import read_table, table_path, write_table
 
 
 def volume_weighted_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -79,18 +83,24 @@ def compact_archive(archive: DataFrame, path: str) -> None:
     """Write the current tick of every symbol and time to a new table at ``path``, by date.
 
     ``archive`` holds ticks as streams appended them, with a ``write_id`` that rises with each
-    write.  It is only read: readers move to ``path`` once this returns, so a stopped run
-    loses nothing, and compacting a compacted table gives the same rows."""
-    write_table(latest_by_key(archive, schemas.TICK_KEY, "write_id"), path, "tx_time")
+    write.  It is only read.  The table appears at ``path`` once it is complete, so a stopped
+    run is finished by a retry, and compacting a compacted table gives the same rows."""
+    draft = f"{path.rstrip('/')}-{uuid.uuid4().hex}.draft"
+    write_table(latest_by_key(archive, schemas.TICK_KEY, "write_id"), draft, "tx_time")
+    fs.publish(archive.sparkSession, draft, path)
 
 
 def compacted_archive(spark: SparkSession, root: str) -> DataFrame:
-    """The tick archive compacted and read back: one row per symbol and trade time."""
+    """The tick archive folded to one row per symbol and trade time, read as it then stands.
+
+    Its rows are taken over as the streams appended them; the fold drops them once the
+    compacted dates are complete, and later writes can still replace a tick."""
     ensure_utc(spark)
-    path = scratch_path(spark, "compacted-archive")
-    compact_archive(read_table(spark, table_path(root, "tick_archive"), schemas.TICK_ARCHIVE), path)
-    columns = ("symbol", "tx_time", "price", "write_id", "dt")
-    return read_table(spark, path, partitioned_schema(schemas.TICK_ARCHIVE)).select(*columns)
+    archive = tick_archive(scratch_path(spark, "compacted-archive"))
+    archive.append(read_table(spark, table_path(root, "tick_archive"), schemas.TICK_ARCHIVE), "taken-over")
+    archive.fold(spark)
+    archive.drop_replaced(spark)
+    return archive.read(spark, folded=True).select("symbol", "tx_time", "price", "write_id", "dt")
 
 
 COMPACTED_ARCHIVE_SQL = """

@@ -96,3 +96,11 @@ def move_file(spark: SparkSession, path: str, target: str, modified_ms: int) ->
     fs.setTimes(hpath, modified_ms, -1)
     if fs.exists(htarget) or not fs.rename(hpath, htarget):
         raise FileExistsError(f"cannot move {path} to {target}")
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Make the finished folder ``draft`` appear at ``path``, where nothing may be yet."""
+    fs, hdraft = _fs_and_path(spark, draft)
+    _, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath) or not fs.rename(hdraft, hpath):
+        raise FileExistsError(f"{path} exists already; the new table is complete at {draft}")
