@@ -3,72 +3,115 @@
 A text splits into sections at blank lines and into paragraphs at line breaks.  Each
 paragraph is hashed, a section hashes its paragraphs' hashes, and the root hashes the
 sections', so equal roots mean equal texts.  Below the paragraphs, short ids of blocks show
-how much two texts share and where they differ.  A block is ``BLOCK`` characters, or a word
-in paragraphs shorter than two blocks.
+how much two texts share.  A block ends with certain characters, so an insertion changes
+only the blocks around it.
 
-A fingerprint is written ``ROOT:block ids``, with ``,`` between paragraphs and ``;``
-between sections.
+A fingerprint is written ``ROOT:SECTION=PARAGRAPH.BLOCKS``, with ``,`` before each further
+paragraph and ``;`` before each further section.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.llm.common import materialize
 
-BLOCK = 32
-ID = 8  # hexadecimal digits of a block's id
+ENDS = "gy.。、的の"  # characters that end a block, one in 20 or so in most languages
+LONGEST = 64  # characters of a block without such an end
+BLOCKS = f"(?s)[^{ENDS}]{{0,{LONGEST - 1}}}[{ENDS}]|[^{ENDS}]{{1,{LONGEST}}}"
+NODE, ID = 32, 8  # hexadecimal digits of a section's or paragraph's hash, and of a block's id
 KNOTS = 256
 GROUP_ROWS = 5000
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _node(text: Column) -> Column:
+    return F.left(F.sha2(text, 256), F.lit(NODE))
+
+
+def _paragraph(text: Column) -> Column:
+    blocks = F.transform(F.regexp_extract_all(text, F.lit(BLOCKS), F.lit(0)), lambda b: F.lpad(F.hex(F.crc32(b)), ID, "0"))
+    return F.concat(_node(text), F.lit("."), F.array_join(blocks, ""))
+
+
+def _heads(parts: Column) -> Column:
+    """The hashes that ``parts`` begin with, joined."""
+    return F.array_join(F.transform(parts, lambda p: F.left(p, F.lit(NODE))), "")
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text; null counts as empty."""
-    sections = F.split(F.coalesce(text, F.lit("")), "\n\n")
-    root = F.sha2(
-        F.concat_ws(
-            "",
-            F.transform(
-                sections, lambda s: F.sha2(F.concat_ws("", F.transform(F.split(s, "\n"), lambda p: F.sha2(p, 256))), 256)
-            ),
-        ),
-        256,
-    )
 
-    def ids(paragraph: Column) -> Column:
-        cut, words = (F.lit(p) for p in (f"(?s).{{1,{BLOCK}}}", r"(?s)\S+\s*|\s+"))
-        blocks = F.when(
-            F.length(paragraph) < 2 * BLOCK, F.regexp_extract_all(paragraph, words, F.lit(0))
-        ).otherwise(F.regexp_extract_all(paragraph, cut, F.lit(0)))
-        return F.concat_ws("", F.transform(blocks, lambda b: F.lpad(F.hex(F.crc32(b)), ID, "0")))
+    def section(s: Column) -> Column:
+        paragraphs = F.transform(F.split(s, "\n"), _paragraph)
+        return _with(paragraphs, lambda p: F.concat(_node(_heads(p)), F.lit("="), F.array_join(p, ",")))
 
-    leaves = F.concat_ws(
-        ";", F.transform(sections, lambda s: F.concat_ws(",", F.transform(F.split(s, "\n"), ids)))
-    )
-    return F.concat(root, F.lit(":"), leaves)
+    sections = F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n"), section)
+    return _with(sections, lambda s: F.concat(F.sha2(_heads(s), 256), F.lit(":"), F.array_join(s, ";")))
+
+
+def _paragraphs(print_: Column) -> Column:
+    """The paragraphs of a fingerprint, each with its hash and blocks."""
+    return F.transform(F.split(print_, "[;,]"), lambda p: F.substring_index(p, "=", -1))
 
 
 def _blocks(print_: Column) -> Column:
-    leaves = F.substring_index(print_, ":", -1)
-    return F.array_distinct(F.regexp_extract_all(leaves, F.lit(f"[0-9A-F]{{{ID}}}"), F.lit(0)))
+    joined = F.array_join(F.transform(F.split(print_, "[;,]"), lambda p: F.substring_index(p, ".", -1)), "")
+    return F.array_distinct(F.regexp_extract_all(joined, F.lit(f".{{{ID}}}"), F.lit(0)))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of blocks that two fingerprints have in common, from 0 to 1; 1 for equal texts."""
-    a, b = _blocks(one), _blocks(other)
-    shared = 2.0 * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b))
+    """Share of blocks that two fingerprints have in common, from 0 to 1; 1 for equal texts.
+
+    Texts with the same blocks in another order are alike too: :func:`paragraph_changes`
+    tells them apart.  Texts without any block, of line breaks alone, have nothing in common."""
+
+    def shared(a: Column, b: Column) -> Column:
+        return F.coalesce(F.try_divide(2.0 * F.size(F.array_intersect(a, b)), F.size(a) + F.size(b)), F.lit(0.0))
+
     same = F.substring_index(one, ":", 1) == F.substring_index(other, ":", 1)
-    return F.when(same, 1.0).otherwise(F.coalesce(shared, F.lit(0.0)))
+    return F.when(same, 1.0).otherwise(_with(_blocks(one), lambda a: _with(_blocks(other), lambda b: shared(a, b))))
 
 
 def changed_paragraphs(one: Column, other: Column) -> Column:
-    """Numbers, from 0, of the paragraphs of ``other`` whose blocks no paragraph of ``one`` has."""
-    paragraphs = [F.split(F.substring_index(p, ":", -1), "[;,]") for p in (one, other)]
-    numbered = F.transform(paragraphs[1], lambda p, i: F.when(~F.array_contains(paragraphs[0], p), i))
-    return F.filter(numbered, lambda i: i.isNotNull())
+    """Numbers, from 0, of the paragraphs of ``other`` that ``one`` doesn't have."""
+
+    def numbered(known: Column) -> Column:
+        return F.transform(_paragraphs(other), lambda p, i: F.when(~F.array_contains(known, p), i))
+
+    return F.filter(_with(_paragraphs(one), numbered), lambda i: i.isNotNull())
+
+
+def paragraph_changes(pairs: DataFrame) -> DataFrame:
+    """How the text of ``other`` came from that of ``one``, for every row of ``pairs`` (``id``, ``one``, ``other``).
+
+    Returns ``id``, ``change`` and the paragraph's number, from 0, in both texts: ``added``
+    ones have no ``old_place``, ``removed`` ones no ``new_place``, and ``moved`` ones stand in
+    another order among the paragraphs that both texts have.  Equal paragraphs count one by one.
+    """
+
+    def listed(column: str, place: str) -> DataFrame:
+        rows = pairs.select("id", F.posexplode(_paragraphs(F.col(column))).alias(place, "paragraph"))
+        return rows.withColumn("nth", F.row_number().over(Window.partitionBy("id", "paragraph").orderBy(place)))
+
+    both = listed("one", "old_place").join(listed("other", "new_place"), ["id", "paragraph", "nth"], "full")
+    kept = F.col("old_place").isNotNull() & F.col("new_place").isNotNull()
+    ranks = [F.row_number().over(Window.partitionBy("id", kept).orderBy(p)) for p in ("old_place", "new_place")]
+    change = (
+        F.when(F.col("old_place").isNull(), "added")
+        .when(F.col("new_place").isNull(), "removed")
+        .when(F.col("old_rank") != F.col("new_rank"), "moved")
+    )
+    ranked = both.withColumns({"old_rank": ranks[0], "new_rank": ranks[1]})
+    return ranked.select("id", change.alias("change"), "old_place", "new_place").filter("change IS NOT NULL")
 
 
 def _groups(docs: DataFrame) -> Column:
