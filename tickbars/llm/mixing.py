@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.llm.common import materialize, word_count
+from tickbars.llm.common import materialize, unused, word_count
 
 SLICES = 4096  # slices of the draw order; only one slice a source is read row by row
 
@@ -105,22 +105,23 @@ def mixing_plan(docs: DataFrame, seed: int = 7, **targets) -> DataFrame:
     return materialize(plan, "mix-plan")
 
 
-def with_repeats(docs: DataFrame, plan: DataFrame, seed: int = 7) -> DataFrame:
-    """``docs`` with struct column ``mix``: ``size``, ``source_size``, ``target`` and ``repeats`` of each row."""
+def with_repeats(docs: DataFrame, plan: DataFrame, seed: int = 7, column: str = "mix") -> DataFrame:
+    """``docs`` with struct ``column``: ``size``, ``source_size``, ``target`` and ``repeats`` of each row."""
+    entry = unused(docs, "plan")
     # places are compared as unsigned numbers, as slices are
     top = F.lit(-(1 << 63)).cast("long")
     again = F.coalesce(
-        _order(seed).bitwiseXOR(top) <= F.col("_plan.last").bitwiseXOR(top), F.lit(False)
+        _order(seed).bitwiseXOR(top) <= F.col(f"{entry}.last").bitwiseXOR(top), F.lit(False)
     ).cast("int")
-    plan = plan.select(F.struct("*").alias("_plan"))
-    joined = docs.join(plan, docs["source"].eqNullSafe(F.col("_plan.source")))
+    plan = plan.select(F.struct("*").alias(entry))
+    joined = docs.join(plan, docs["source"].eqNullSafe(F.col(f"{entry}.source")))
     mix = F.struct(
         _size().alias("size"),
-        F.col("_plan.source_size").alias("source_size"),
-        F.col("_plan.target").alias("target"),
-        (F.col("_plan.epochs") + again).alias("repeats"),
+        F.col(f"{entry}.source_size").alias("source_size"),
+        F.col(f"{entry}.target").alias("target"),
+        (F.col(f"{entry}.epochs") + again).alias("repeats"),
     )
-    return joined.select(*[docs[c] for c in docs.columns if c != "mix"], mix.alias("mix"))
+    return joined.select(*[docs[c] for c in docs.columns if c != column], mix.alias(column))
 
 
 def mix_sources(docs: DataFrame, seed: int = 7, **targets) -> DataFrame:
@@ -145,5 +146,6 @@ def mix_sources(docs: DataFrame, seed: int = 7, **targets) -> DataFrame:
 
 def repeated_documents(docs: DataFrame, seed: int = 7, **targets) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as the mix takes it, with its columns as they were."""
-    mixed = with_repeats(docs, mixing_plan(docs, seed, **targets), seed)
-    return mixed.withColumn("mix", F.explode(F.array_repeat(F.lit(0), F.col("mix.repeats")))).drop("mix")
+    column = unused(docs, "mix")
+    mixed = with_repeats(docs, mixing_plan(docs, seed, **targets), seed, column)
+    return mixed.withColumn(column, F.explode(F.array_repeat(F.lit(0), F.col(f"{column}.repeats")))).drop(column)

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.common import materialize
+from tickbars.llm.common import materialize, unused
 from tickbars.llm.components import connected_components
 
 ROWS = 6  # signature values in a band
@@ -229,7 +229,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One row of ``docs`` per component, with all columns as they were; rows without id stay."""
+    """One row of ``docs`` per component, with all columns as they were; rows without id stay.
+
+    Different texts with one id share a component; each of them stays if that id does."""
     kept = near_duplicates(docs, width, percent).filter("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.filter("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    text = unused(docs, "text_hash")
+    named = docs.filter("doc_id is not null").join(kept, "doc_id", "left_semi")
+    named = named.withColumn(text, F.md5("text")).dropDuplicates(["doc_id", text])
     return named.select(docs.columns).union(docs.filter("doc_id is null"))

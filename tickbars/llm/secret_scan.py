@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickbars.llm.common import unused
 from tickbars.session import scratch_path
 from tickbars.sources.fs import exists
 
@@ -121,11 +122,11 @@ def scan_new_blobs(
     return known.select("blob", "spans").dropDuplicates(["blob"])
 
 
-def _with_spans(docs: DataFrame, ledger: str | None, **rules) -> DataFrame:
-    """``docs`` with struct column ``_found`` (null: nothing found); its other columns as they were."""
+def _with_spans(docs: DataFrame, ledger: str | None, column: str = "found", **rules) -> DataFrame:
+    """``docs`` with struct ``column`` (null: nothing found); its other columns as they were."""
     ledger = ledger or scratch_path(docs.sparkSession, "ledger")
-    known = scan_new_blobs(docs, ledger, **rules).select(F.struct("*").alias("_found"))
-    return docs.join(known, _blob(docs["text"]) == F.col("_found.blob"), "left")
+    known = scan_new_blobs(docs, ledger, **rules).select(F.struct("*").alias(column))
+    return docs.join(known, _blob(docs["text"]) == F.col(f"{column}.blob"), "left")
 
 
 def _listed(spans: Column) -> Column:
@@ -149,7 +150,7 @@ def find_secrets(
     not read.
     """
     found = _with_spans(docs.select("doc_id", "text"), ledger)
-    spans = F.coalesce(F.col("_found.spans"), F.array().cast(SPANS))
+    spans = F.coalesce(F.col("found.spans"), F.array().cast(SPANS))
     return found.select("doc_id", spans.alias("spans")).select(
         "doc_id",
         *[
@@ -163,6 +164,7 @@ def find_secrets(
 
 def mask_secrets(docs: DataFrame, ledger: str | None = None, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every finding in ``text`` replaced by ``mask``; overlapping findings become one."""
+    column = unused(docs, "found")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(state: Column, s: Column) -> Column:
@@ -174,11 +176,11 @@ def mask_secrets(docs: DataFrame, ledger: str | None = None, mask: str = "[secre
         )
 
     clean = F.aggregate(
-        "_found.spans",
+        f"{column}.spans",
         start,
         step,
         lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))),
     )
-    found = _with_spans(docs, ledger)
-    text = F.when(F.col("_found").isNotNull(), clean).otherwise(F.col("text"))
+    found = _with_spans(docs, ledger, column)
+    text = F.when(F.col(column).isNotNull(), clean).otherwise(F.col("text"))
     return found.withColumn("text", text).select(docs.columns)

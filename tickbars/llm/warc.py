@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.llm.common import materialize
@@ -89,18 +89,26 @@ def parse(member: bytes) -> dict:
     }
 
 
+def _payload() -> Column:
+    return F.coalesce(F.col("html"), F.lit("")).cast("binary")
+
+
+def _payload_hash() -> Column:
+    return F.unhex(F.sha2(_payload(), 256))
+
+
 def revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """``(page_id, refers_to)`` of pages whose payload an earlier page (by id) has too."""
-    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
+    """``(page_id, same, refers_to)`` of pages whose payload, with hash ``same``, an earlier page (by id) has too."""
+    payload = _payload()
     keyed = materialize(
         pages.filter(F.col("page_id").isNotNull() & (F.length(payload) >= least_bytes)).select(
-            F.col("page_id").cast("long").alias("page_id"), F.unhex(F.sha2(payload, 256)).alias("same")
+            F.col("page_id").cast("long").alias("page_id"), _payload_hash().alias("same")
         ),
         "payloads",
     )
     first = keyed.groupBy("same").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
     first = first.filter("refers_to <> last").drop("last")
-    return keyed.join(first, "same").filter("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    return keyed.join(first, "same").filter("page_id <> refers_to").select("page_id", "same", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
@@ -141,8 +149,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
 
     store, root = open_store(folder)
     store.create_dir(root, recursive=True)
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
-    rows = rows.join(revisits(pages, least_bytes), "page_id", "left")
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", _payload_hash().alias("same"))
+    rows = rows.join(revisits(pages, least_bytes), ["page_id", "same"], "left").drop("same")
     return materialize(rows.mapInArrow(write, INDEX), "archive-index")
 
 
