@@ -53,12 +53,40 @@ def session_seconds(spark: SparkSession, start: dt.date, stop: dt.date) -> DataF
     return grid.select("day", "offset", second.alias("second")).where(F.weekday("second") < 5)
 
 
+def tick_count(second: Column, seed: int) -> Column:
+    """How many ticks a second has."""
+    return (F.lit(MIN_TICKS) + _draw(seed, F.unix_seconds(second), "count", MAX_TICKS - MIN_TICKS + 1)).cast("long")
+
+
+def first_price(symbol: Column, seed: int) -> Column:
+    """A symbol's price before its first step."""
+    return F.lit(START_LOW) + _draw(seed, symbol, "start", START_HIGH - START_LOW + 1)
+
+
+def draw_ticks(seconds: DataFrame, seed: int) -> DataFrame:
+    """``n`` ticks for each ``second``, numbered after the ``_before`` earlier ones:
+    ``seq``, ``symbol``, ``tx_time`` and the price's ``step``."""
+    draws = seconds.select(
+        "second", "_before", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_draw")
+    ).select("second", (F.col("_before") + F.col("_draw")).cast("long").alias("seq"))
+    letters = [
+        F.char(F.lit(ord(FIRST_LETTER)) + _draw(seed, F.col("seq"), f"letter{i}", LETTERS))
+        for i in range(3)
+    ]
+    millis = _draw(seed, F.col("seq"), "millis", 1000)
+    return draws.select(
+        "seq",
+        F.concat(*letters).alias("symbol"),
+        F.timestamp_micros(F.unix_micros("second") + millis * F.lit(1000)).alias("tx_time"),
+        (_draw(seed, F.col("seq"), "step", 3) - F.lit(1)).cast("int").alias("step"),
+    )
+
+
 def generate_ticks(spark: SparkSession, start: dt.date, stop: dt.date, seed: int) -> DataFrame:
     """Synthetic ticks for the session seconds of ``[start, stop)``:
     ``seq``, ``symbol``, ``tx_time`` and ``price``."""
     seconds = session_seconds(spark, start, stop)
-    count = (F.lit(MIN_TICKS) + _draw(seed, F.unix_seconds("second"), "count", MAX_TICKS - MIN_TICKS + 1))
-    seconds = seconds.withColumn("n", count.cast("long"))
+    seconds = seconds.withColumn("n", tick_count(F.col("second"), seed))
     # seq numbers ticks by second then draw: the ticks before a second are the
     # ticks of earlier days plus those of earlier seconds of its own day.
     earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
@@ -79,22 +107,8 @@ def generate_ticks(spark: SparkSession, start: dt.date, stop: dt.date, seed: int
     expected = weekdays * SESSION_SECONDS * (MIN_TICKS + MAX_TICKS) // 2
     parts = max(spark.sparkContext.defaultParallelism, -(-expected // ROWS_PER_TASK))
     numbered = numbered.repartition(parts)
-    draws = numbered.select(
-        "second", "_before", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_draw")
-    ).select("second", (F.col("_before") + F.col("_draw")).cast("long").alias("seq"))
-    letters = [
-        F.char(F.lit(ord(FIRST_LETTER)) + _draw(seed, F.col("seq"), f"letter{i}", LETTERS))
-        for i in range(3)
-    ]
-    millis = _draw(seed, F.col("seq"), "millis", 1000)
-    ticks = draws.select(
-        "seq",
-        F.concat(*letters).alias("symbol"),
-        F.timestamp_micros(F.unix_micros("second") + millis * F.lit(1000)).alias("tx_time"),
-        (_draw(seed, F.col("seq"), "step", 3) - F.lit(1)).cast("int").alias("step"),
-    )
-    first_price = F.lit(START_LOW) + _draw(seed, F.col("symbol"), "start", START_HIGH - START_LOW + 1)
+    ticks = draw_ticks(numbered, seed)
     walked = floored_walk(
-        ticks.withColumn("start", first_price), "symbol", "seq", "step", "start", FLOOR, out="walk"
+        ticks.withColumn("start", first_price(F.col("symbol"), seed)), "symbol", "seq", "step", "start", FLOOR, out="walk"
     )
     return walked.select("seq", "symbol", "tx_time", F.col("walk").cast("double").alias("price"))

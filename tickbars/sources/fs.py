@@ -104,3 +104,9 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
     _, hpath = _fs_and_path(spark, path)
     if fs.exists(hpath) or not fs.rename(hdraft, hpath):
         raise FileExistsError(f"{path} exists already; the new table is complete at {draft}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make sure that a folder is there, so that a stream can start before its first file."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
