@@ -23,7 +23,7 @@ from tickbars.streaming.late_ticks import correct_bars, stream_late_ticks
 from tickbars.streaming.recovery import rebuild_bar_table
 from tickbars.streaming.reports import batch_reporter, read_report
 from tickbars.streaming.state_stream import stream_bars
-from tickbars.streaming.table_stream import stream_to_table
+from tickbars.streaming.table_stream import stored_counterparts, stream_to_table
 
 ALL = {"availableNow": True}
 
@@ -182,6 +182,21 @@ def test_micro_batches_read_no_more_files_as_they_go_on(spark, workdir):
     assert max(sizes) <= 3 and table.read(spark).first()["close"] == 11.0
 
 
+def test_a_batch_of_few_symbols_reads_only_those(spark, workdir, capsys):
+    table = bar_table(os.path.join(workdir, "bars"))
+    table.append(bars_df(spark, [_bar(s, "2016-04-01 09:30", 1) for s in ("AAA", "BBB", "CCC")]), "a")
+    table.fold(spark)
+    table.append(bars_df(spark, [_bar("BBB", "2016-04-01 09:31", 2), _bar("CCC", "2016-04-01 09:31", 2)]), "b")
+    new = bars_df(spark, [_bar("BBB", "2016-04-01 09:30", 3)])
+    stored = stored_counterparts(new, table)
+    assert {(r["symbol"], r["close"]) for r in stored.collect()} == {("BBB", 1.0), ("BBB", 2.0)}
+    stored.explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("EqualTo(symbol,BBB)") + plan.count("In(symbol, [BBB])") == 2  # both scans, folded and new rows
+    many = bars_df(spark, [_bar(f"S{i}", "2016-04-01 09:30", 3) for i in range(11)])
+    assert stored_counterparts(many, table).count() == 5
+
+
 READ_IN_NEW_YORK = """
 import sys
 from tickbars.session import build_session

@@ -23,6 +23,7 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickbars import schemas
@@ -37,6 +38,7 @@ from tickbars.streaming.identity import query_id, write_name
 
 # Ticks of one key are ordered by trade time, then by arrival.
 STREAM_ORDER = ("tx_time", "recv_time", "line_no", "price")
+FEW_SYMBOLS = 10  # as many as Parquet readers compare one by one
 
 
 def batch_bars(ticks: DataFrame, grain: str = "minute") -> DataFrame:
@@ -44,10 +46,18 @@ def batch_bars(ticks: DataFrame, grain: str = "minute") -> DataFrame:
     return ohlc(ticks, grain, order=STREAM_ORDER, with_times=True)
 
 
+def stored_counterparts(new: DataFrame, bars: LiveTable) -> DataFrame:
+    """The stored bars of the dates that ``new`` touches, and of its symbols if they are few.
+
+    Folded files are sorted by symbol, so a short list of symbols skips most of a day's row groups."""
+    stored = bars.read(new.sparkSession, touched_dates(with_partition(new, "batch_time")), missing_ok=True)
+    symbols = [r[0] for r in new.select("symbol").distinct().limit(FEW_SYMBOLS + 1).collect()]
+    return stored.where(F.col("symbol").isin(symbols)) if len(symbols) <= FEW_SYMBOLS else stored
+
+
 def merge_into_table(new: DataFrame, bars: LiveTable, write: str) -> None:
     """Merge a micro-batch's new bars with the stored ones they touch and append the result."""
-    dates = touched_dates(with_partition(new, "batch_time"))
-    stored = bars.read(new.sparkSession, dates, missing_ok=True)
+    stored = stored_counterparts(new, bars)
     bars.append(merge_bars(new, stored.select(*schemas.MERGEABLE_COLUMNS), how="left", on_tie="arrival"), write)
 
 
