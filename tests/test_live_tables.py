@@ -182,6 +182,19 @@ def test_micro_batches_read_no_more_files_as_they_go_on(spark, workdir):
     assert max(sizes) <= 3 and table.read(spark).first()["close"] == 11.0
 
 
+def test_a_repeated_write_replaces_its_first_attempt(spark, workdir):
+    table, mode = bar_table(os.path.join(workdir, "bars")), "spark.sql.sources.partitionOverwriteMode"
+    spark.conf.set(mode, "dynamic")
+    try:
+        table.append(bars_df(spark, [_bar("AAA", "2016-04-01 09:30", 1), _bar("AAA", "2016-04-02 09:30", 1)]), "a")
+        table.append(bars_df(spark, [_bar("AAA", "2016-04-02 09:30", 2)]), "a")
+        assert _prices(table.read(spark)) == {("AAA", 2): 2.0}
+        table.fold(spark)
+        assert _prices(table.read(spark, folded=True)) == {("AAA", 2): 2.0}
+    finally:
+        spark.conf.unset(mode)
+
+
 def test_a_batch_of_few_symbols_reads_only_those(spark, workdir, capsys):
     table = bar_table(os.path.join(workdir, "bars"))
     table.append(bars_df(spark, [_bar(s, "2016-04-01 09:30", 1) for s in ("AAA", "BBB", "CCC")]), "a")

@@ -75,6 +75,8 @@ class LiveTable:
         if not fs.exists(rows.sparkSession, path):
             _made.add(path)
         out = stored_times(rows, self.fmt).write.mode("overwrite").partitionBy(DT)
+        # whatever the session says, a write that is repeated replaces all of its first attempt
+        out = out.option("partitionOverwriteMode", "static")
         out.format(self.fmt).options(**self.options).save(path)
 
     def _index(self, spark: SparkSession) -> _Index:
