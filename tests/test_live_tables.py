@@ -159,6 +159,17 @@ def test_late_ticks_and_lost_tables(spark, workdir):
     assert rows_of(read_bars(spark, at["rebuilt"], True)) == expected
 
 
+def test_a_micro_batch_takes_several_files(spark, workdir):
+    files = stage_deliveries(_lines(spark), f"{workdir}/staged", lines_per_file=11, fewest=4)
+    assert len(files) == 8  # two for each of four micro-batches
+    deliver(spark, files, f"{workdir}/landing")
+    stream, report = read_line_stream(spark, f"{workdir}/landing", files_per_trigger=2), f"{workdir}/report"
+    stream_to_table(stream, f"{workdir}/bars", f"{workdir}/ckpt", trigger=ALL, report=batch_reporter(report)).awaitTermination()
+    rows = read_report(spark, report).orderBy("batch_id").collect()
+    assert len(rows) == 4 and sum(r["accepted"] + r["rejected"] for r in rows) == 66
+    assert all(a["last_recv"] < b["first_recv"] for a, b in zip(rows, rows[1:]))
+
+
 def test_reports_count_the_lines_of_their_span(spark, workdir):
     lines, report = _lines(spark), os.path.join(workdir, "report")
     deliver(spark, stage_deliveries(lines, f"{workdir}/staged", fewest=4), f"{workdir}/landing")
