@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.helpers import bars_df, ts
+from tests.helpers import bars_df, rows_of, ts
 from tests.oracle import duck, run_sql, same_rows
 from tickbars.plans import audits, charts
 
@@ -59,3 +59,12 @@ def test_quiet_minutes_repeat_the_close_until_the_session_ends(spark):
         ("01 16:29", 3.0, 3.0, 0),
         ("04 16:29", 9.0, 9.0, 1),
     ]
+
+
+def test_moving_average_does_not_move_the_filled_minutes_again(spark):
+    rows = [("AAA", ts(f"2016-04-01 16:0{i}"), 1.0, 4.0, 1.0, 2.0 + i, 5) for i in range(0, 9, 2)]
+    columns = "symbol string, batch_time timestamp, open double, high double, low double, close double, tick_count long"
+    bars = spark.createDataFrame(rows, columns)
+    found = charts.moving_average(charts.fill_quiet_minutes(bars, with_day=True), 3)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert rows_of(found) == rows_of(charts.moving_average(charts.fill_quiet_minutes(bars), 3))
