@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -110,6 +111,26 @@ def test_history_lands_in_bounded_files_that_keep_ties_in_order(spark, workdir):
     assert (bar["open"], bar["high"], bar["low"], bar["close"]) == (1.0, 1000.0, 1.0, 1000.0)
 
 
+def test_replayed_history_loses_no_tick_to_expiring_state(spark, workdir):
+    landing, table, ckpt = (os.path.join(workdir, p) for p in ("landing", "bars", "ckpt"))
+    # Made-up history: a tick every ten seconds for two hours, in no order.
+    start = ts("2016-04-01 09:30:00")
+    rows = [(start + dt.timedelta(seconds=10 * (i * 7 % 720)), i) for i in range(720)]
+    rows = [(t, i, f"AAA,{i + 1},{t:%Y-%m-%d %H:%M:%S}.0") for t, i in rows]
+    lines = spark.createDataFrame(rows, "tx_time timestamp, seq long, value string")
+    land_history(lines, landing, "tx_time", ["seq"], lines_per_file=100)
+    files = sorted(glob.glob(f"{landing}/*/*.txt"))
+    times = [os.stat(f).st_mtime_ns // 1_000_000 for f in files]
+    assert len(files) >= 8 and all(a < b for a, b in zip(times, times[1:]))
+    stream = read_line_stream(spark, landing, fmt="text")
+    query = stream_bars(stream, table, ckpt, lateness="1 minute", trigger=ALL, state_partitions=2)
+    query.awaitTermination()
+    assert read_bars(spark, table, mergeable=True).count() == 120
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 20
+    # the state of the first micro-batches need not be kept
+    assert "0" not in os.listdir(f"{ckpt}/commits")
+
+
 def test_batch_runs_again_when_its_follow_up_fails(spark, workdir):
     landing, table, ckpt = (os.path.join(workdir, p) for p in ("landing", "bars", "ckpt"))
     rows = [(ts("2016-04-01 09:30:01"), 1, "AAA,5,2016-04-01 09:30:01.0")]
