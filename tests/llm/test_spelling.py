@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tickbars.llm import spelling
 from tickbars.llm.spelling import count_words, spelling_variants
@@ -64,3 +65,16 @@ def test_variants_match_pairwise_comparison(spark, monkeypatch):
         found = {r[0]: tuple(r) for r in spelling_variants(count_words(docs)).collect()}
         assert found == expected
     assert spelling_variants(count_words(docs.limit(0))).collect() == []
+
+
+def test_texts_from_a_function_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def same(texts):
+        computed.add(len(texts))
+        return texts
+
+    docs = spark.createDataFrame([("plainly " * 5,), (None,), ("plainly",)], "text string")
+    assert count_words(docs.select(same("text").alias("text"))).collect() == [("plainly", 6)]
+    assert computed.value == 3

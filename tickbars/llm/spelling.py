@@ -65,13 +65,14 @@ def count_words(docs: DataFrame, shortest: int = 6, fewest: int = 5) -> DataFram
 
         for batch in batches:
             for text in batch["text"]:
-                for runs in letter_runs(plain_letters(text.as_py()), long_enough):
+                for runs in letter_runs(plain_letters(text.as_py() or ""), long_enough):
                     found.update(runs)
                     if len(found) > HELD:
                         yield counted()
         yield counted()
 
-    counts = docs.select("text").filter("text IS NOT NULL").mapInArrow(count, "word string, n bigint")
+    # no filter on the text: it would compute a text that comes from a Python function twice
+    counts = docs.select("text").mapInArrow(count, "word string, n bigint")
     return counts.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= fewest)
 
 
