@@ -239,3 +239,15 @@ def test_orc_bars_mean_the_same_instant_in_every_time_zone(spark, workdir):
         cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
     )
     assert f"TIME {int(ts('2016-04-01 09:30').timestamp() * 1e6)}" in found.stdout, found.stderr[-2000:]
+
+
+def test_only_late_ticks_are_kept_as_late(spark, workdir):
+    start = ts("2016-05-02 09:30")
+    lines = [(start + dt.timedelta(minutes=i), f"AAA,{i},2016-05-02 09:{30 + i}:00.0") for i in range(24)]
+    lines[20] = (lines[20][0], "AAA,99,2016-05-02 09:31:30.0")  # 17 minutes after its bar was complete
+    files = stage_deliveries(spark.createDataFrame(lines, "recv_time timestamp, value string"), f"{workdir}/staged", fewest=3)
+    deliver(spark, files, f"{workdir}/landing")
+    stream = read_line_stream(spark, f"{workdir}/landing", files_per_trigger=3)
+    stream_late_ticks(stream, f"{workdir}/late", f"{workdir}/ckpt", trigger=ALL).awaitTermination()
+    late = bar_table(f"{workdir}/late").read(spark)
+    assert [(r["open"], r["close"]) for r in late.collect()] == [(99.0, 99.0)]
