@@ -18,7 +18,7 @@ from tickbars.plans.strict import strict_load
 from tickbars.plans.tables import read_bar_tables, write_bar_tables
 from tickbars.sources.feed import land_history, read_line_stream
 from tickbars.sources.tables import read_bars
-from tickbars.streaming.state_stream import stream_bars
+from tickbars.streaming.state_stream import COUNT_ROWS, stream_bars
 
 ALL = {"availableNow": True}
 
@@ -123,14 +123,40 @@ def test_replayed_history_loses_no_tick_to_expiring_state(spark, workdir):
     times = [os.stat(f).st_mtime_ns // 1_000_000 for f in files]
     assert len(files) >= 8 and all(a < b for a, b in zip(times, times[1:]))
     stream = read_line_stream(spark, landing, fmt="text")
-    query = stream_bars(stream, table, ckpt, lateness="1 minute", trigger=ALL, state_partitions=2)
-    query.awaitTermination()
+    spark.conf.set(COUNT_ROWS, "true")
+    try:
+        query = stream_bars(stream, table, ckpt, lateness="1 minute", trigger=ALL, state_partitions=2)
+        query.awaitTermination()
+    finally:
+        spark.conf.unset(COUNT_ROWS)
     assert read_bars(spark, table, mergeable=True).count() == 120
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 20
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] < 20
     # the state of the first micro-batches need not be kept
     assert "0" not in os.listdir(f"{ckpt}/commits")
 
 
+def test_saving_a_bar_looks_up_its_state_only_if_rows_are_counted(spark, workdir):
+    start = ts("2016-04-01 09:30:00")
+    times = [start + dt.timedelta(minutes=i) for i in range(50)]
+    lines = spark.createDataFrame([(t, f"AAA,1,{t:%Y-%m-%d %H:%M:%S}.0") for t in times], "tx_time timestamp, value string")
+    land_history(lines, f"{workdir}/landing", "tx_time", [])
+    stream = read_line_stream(spark, f"{workdir}/landing", fmt="text", files_per_trigger=100)
+
+    def lookups(name):
+        query = stream_bars(stream, f"{workdir}/{name}", f"{workdir}/{name}-ckpt", trigger=ALL, state_partitions=2)
+        query.awaitTermination()
+        state = query.lastProgress["stateOperators"][0]
+        assert state["numRowsUpdated"] == 50
+        return state["customMetrics"]["rocksdbGetCount"]
+
+    assert lookups("bars") == 0
+    spark.conf.set(COUNT_ROWS, "true")
+    try:
+        assert lookups("counted") >= 50
+    finally:
+        spark.conf.unset(COUNT_ROWS)
+
+
 def test_batch_runs_again_when_its_follow_up_fails(spark, workdir):
     landing, table, ckpt = (os.path.join(workdir, p) for p in ("landing", "bars", "ckpt"))
     rows = [(ts("2016-04-01 09:30:01"), 1, "AAA,5,2016-04-01 09:30:01.0")]
